@@ -7,9 +7,12 @@ session's shared work root (``spark.checkpoint.dir``) and return what they read
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.plans import audits, clean, reports, star, weather
+from turnstile.plans import audits, clean, incremental, publish, reports, star, weather
+from turnstile.session import run_folder, work_root
 from turnstile.sources.feeds import (
     FeedPaths,
     read_sections,
@@ -56,7 +59,10 @@ def clean_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged_weather(spark, folder)
+    """Stage the listed stations' weather as a CSV folder and return the staged rows."""
+    staged = f"{run_folder(spark, 'weather_fetch')}/staged_weather"
+    publish.stage_weather(spark, _feeds(folder), staged)
+    return publish.read_staged_weather(spark, staged)
 
 
 def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,3 +237,123 @@ def weather_revision_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_file_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.export_file_profile(_raw_tickets(spark, folder))
+
+
+# Staging, publishing and partitioned storage
+
+STAR_DATABASE = "ticket_star"
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return f"{work_root(spark)}/warehouse/{STAR_DATABASE}"
+
+
+def _stage_and_build(spark: SparkSession, folder: str, job: str) -> publish.StarBuild:
+    run = run_folder(spark, job)
+    publish.stage_weather(spark, _feeds(folder), f"{run}/staged_weather")
+    return publish.star_build(spark, _feeds(folder), f"{run}/staged_weather", f"{run}/star")
+
+
+def star_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and stage the star; return the staged fact rows as read back."""
+    return _stage_and_build(spark, folder, "star_build").load(spark, "fact_ticket_sales")
+
+
+def star_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star and publish its six tables; return each table's read-back row count."""
+    build = _stage_and_build(spark, folder, "star_publish")
+    statuses = publish.star_publish(spark, build, STAR_DATABASE, _warehouse(spark))
+    return spark.createDataFrame(statuses, publish.PUBLISH_STATUS_SCHEMA)
+
+
+def star_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly full refresh, from raw feeds to six published tables."""
+    return publish.star_refresh(
+        spark, _feeds(folder), run_folder(spark, "star_refresh"), STAR_DATABASE, _warehouse(spark)
+    )
+
+
+def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the star, then run and keep the seven standard reports over the published tables."""
+    star_refresh(spark, folder)
+    return publish.report_suite(spark, STAR_DATABASE, _warehouse(spark))
+
+
+def fact_year_partition_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact partitioned by year and return the rows read back from each partition."""
+    path = f"{run_folder(spark, 'fact_year_partition_write')}/fact_by_year"
+    return publish.fact_year_partition_write(spark, fact_ticket_sales(spark, folder), path)
+
+
+# Incremental maintenance
+
+# Accounts of lines exported before this instant form the existing customer dimension.
+UPSERT_CUTOFF = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
+# Export files per incremental load when replaying the whole delivery history.
+FILES_PER_LOAD = 64
+
+
+def customer_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension of early lines, merged with the accounts of all later lines."""
+    raw = _raw_tickets(spark, folder)
+    lines = clean.type_tickets(raw).where(clean.ticket_kept())
+    path = f"{run_folder(spark, 'customer_dim_upsert')}/dim_customer"
+    return incremental.customer_dim_upsert(spark, lines, UPSERT_CUTOFF, path)
+
+
+def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every ticket delivery as incremental loads; return the accumulated fact."""
+    state = incremental.incremental_load(
+        spark,
+        _raw_tickets(spark, folder),
+        clean_sections(spark, folder),
+        clean_weather(spark, folder),
+        run_folder(spark, "fact_incremental_load"),
+        FILES_PER_LOAD,
+    )
+    return state.table("fact_ticket_sales").select(*star.FACT_COLUMNS)
+
+
+# Streams over the feeds
+
+
+def _stream_source(path: str) -> str:
+    from turnstile.streaming.sinks import exact_glob
+
+    return exact_glob(path)
+
+
+def ticket_export_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the ticket export lines as a stream; return the cleaned lines."""
+    from turnstile.streaming import clean_ticket_stream
+
+    out = run_folder(spark, "ticket_export_stream")
+    cleaned, _ = clean_ticket_stream(spark, _stream_source(_feeds(folder).tickets), out)
+    return cleaned
+
+
+def event_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-game totals kept current by streaming the ticket lines."""
+    from turnstile.streaming import event_sales_stream as run
+
+    sections = clean_sections(spark, folder)
+    return run(
+        spark,
+        _stream_source(_feeds(folder).tickets),
+        sections,
+        star.dim_venue(sections),
+        run_folder(spark, "event_sales_stream"),
+    )
+
+
+def weather_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather dimension kept current by streaming the observation feed."""
+    from turnstile.streaming import weather_dimension_stream
+
+    f = _feeds(folder)
+    return weather_dimension_stream(
+        spark,
+        _stream_source(f.weather_obs),
+        read_stations(spark, f.stations),
+        run_folder(spark, "weather_feed_stream"),
+    )

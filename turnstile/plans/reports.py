@@ -365,6 +365,29 @@ def top_customers_by_spend(star: Star, n: int = 20) -> DataFrame:
     )
 
 
+# Sort order of each standard report as (column, descending), used to preview a saved report
+# without recomputing it.
+REPORT_ORDER = {
+    "sales_by_weekday": [("weekday", False)],
+    "sales_by_temperature": [("temp_category", False)],
+    "section_utilization": [
+        ("home_city", False),
+        ("section", False),
+        ("event_date", False),
+        ("percent_full", True),
+    ],
+    "sales_by_city": [("avg_total_sales_per_event", True)],
+    "channel_mix_by_city": [("home_city", False), ("percent_of_city_tickets", True)],
+    "repeat_customers_by_city": [("repeat_customer_pct", True)],
+    "attendance_per_game": [("event_date", False), ("home_city", False)],
+}
+
+
+def report_order(name: str) -> list:
+    """Sort columns of a standard report."""
+    return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in REPORT_ORDER[name]]
+
+
 STANDARD_REPORTS = {
     "sales_by_weekday": sales_by_weekday,
     "sales_by_temperature": sales_by_temperature,

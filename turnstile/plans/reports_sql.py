@@ -208,3 +208,17 @@ TOP_CUSTOMERS_BY_SPEND_SQL = f"""WITH {STAR_CTES}, counts AS ({_CUSTOMER_COUNTS}
 SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, acct_id) AS INTEGER) AS rank,
        acct_id, total_spend, total_tickets, events
 FROM counts ORDER BY total_spend DESC, acct_id LIMIT 20"""
+
+# Row count of each standard report, as the report suite records it.
+REPORT_SUITE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in [
+        ("sales_by_weekday", SALES_BY_WEEKDAY_SQL),
+        ("sales_by_temperature", SALES_BY_TEMPERATURE_SQL),
+        ("section_utilization", SECTION_UTILIZATION_SQL),
+        ("sales_by_city", SALES_BY_CITY_SQL),
+        ("channel_mix_by_city", CHANNEL_MIX_BY_CITY_SQL),
+        ("repeat_customers_by_city", REPEAT_CUSTOMERS_BY_CITY_SQL),
+        ("attendance_per_game", ATTENDANCE_PER_GAME_SQL),
+    ]
+)

@@ -71,3 +71,16 @@ DIM_WEATHER_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_weather"
 DIM_CHANNEL_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_channel"
 DIM_CUSTOMER_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_customer"
 FACT_TICKET_SALES_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_ticket_sales"
+
+# Row count of each star table, in load order, as publishing reports it.
+STAR_TABLE_COUNTS_SQL = f"""WITH {STAR_CTES}
+SELECT 'dim_venue' AS table_name, (SELECT count(*) FROM dim_venue) AS row_count, 'loaded' AS status
+UNION ALL SELECT 'dim_weather', (SELECT count(*) FROM dim_weather), 'loaded'
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date), 'loaded'
+UNION ALL SELECT 'dim_channel', (SELECT count(*) FROM dim_channel), 'loaded'
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer), 'loaded'
+UNION ALL SELECT 'fact_ticket_sales', (SELECT count(*) FROM fact_ticket_sales), 'loaded'"""
+
+FACT_ROWS_BY_YEAR_SQL = f"""WITH {STAR_CTES}
+SELECT CAST(year(event_date) AS INTEGER) AS year, count(*) AS fact_rows
+FROM fact_ticket_sales GROUP BY 1"""

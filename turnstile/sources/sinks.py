@@ -5,33 +5,62 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Stands for a quoted empty field while reading, so that it stays apart from an unquoted empty
+# field, which means NULL. A private-use character, which no feed text contains.
+_EMPTY_MARK = "\ue000"
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headered CSV folder: ISO dates, an empty field for NULL."""
+    """Overwrite ``path`` with a headered CSV folder: ISO dates, an empty field for NULL.
+
+    Text is written as it is, blanks included; an empty string is written quoted (``""``) so that
+    it reads back as an empty string rather than as NULL.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def typed_load(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Load a staged CSV folder.
+    """Load a staged CSV folder written by :func:`csv_sink`.
 
     With a schema, the header must name exactly the schema's columns in order, otherwise the
     load fails instead of binding columns by position. Without one, types are inferred.
     """
-    reader = spark.read.option("header", True).option("nullValue", "")
+    reader = (
+        spark.read.option("header", True)
+        .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("mode", "FAILFAST")
+    )
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
+        reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+            if t == "string"
+            else F.col(c)
+            for c, t in df.dtypes
+        ]
+    )
 
 
 def table_overwrite(df: DataFrame, name: str, path: str | None = None) -> None:
