@@ -357,3 +357,13 @@ def weather_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
         read_stations(spark, f.stations),
         run_folder(spark, "weather_feed_stream"),
     )
+
+
+# Modelling
+
+
+def event_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the per-game demand model on earlier seasons; predicted and actual tickets per game."""
+    from turnstile.plans.model import event_demand_model as fit_and_predict
+
+    return fit_and_predict(_star(spark, folder))
