@@ -44,10 +44,14 @@ def game_features(star: Star) -> DataFrame:
         F.col("avg_temp_c").isNull().cast("double").alias("temp_missing"),
         season_label("event_date").alias("season"),
         "tickets_sold",
+        F.log1p(F.greatest(F.col("tickets_sold"), F.lit(0.0))).alias("log_tickets"),
     )
 
 
-def demand_pipeline(reg_param: float = 0.1) -> Pipeline:
+DEFAULT_REG_PARAM = 1.0
+
+
+def demand_pipeline(reg_param: float = DEFAULT_REG_PARAM) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="home_city", outputCol="city_idx", handleInvalid="keep"),
