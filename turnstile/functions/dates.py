@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Month/day/four-digit year with optional leading zeros, the form the ticket exports and the
 # capacity sheet use.
 MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-MDY_PATTERN = "M/d/yyyy"
 
 
 def _col(c: str | Column) -> Column:
@@ -16,9 +15,15 @@ def _col(c: str | Column) -> Column:
 
 
 def coerce_date(c: str | Column) -> Column:
-    """Parse ``M/d/yyyy`` text; ISO text, two-digit years, impossible days and NULL become NULL."""
+    """Parse ``M/d/yyyy`` text; ISO text, two-digit years, impossible days and NULL become NULL.
+
+    Text of the right shape is rearranged to ``yyyy-M-d`` and cast, which validates the calendar
+    day (``2/30/2025`` is NULL) without a pattern-driven formatter per row.
+    """
     c = _col(c)
-    return F.when(c.rlike(MDY_TEXT), F.try_to_date(c, MDY_PATTERN))
+    parts = F.split(c, "/")
+    iso = F.concat_ws("-", parts.getItem(2), parts.getItem(0), parts.getItem(1))
+    return F.when(c.rlike(MDY_TEXT), iso.try_cast("date"))
 
 
 def strict_date(c: str | Column) -> Column:

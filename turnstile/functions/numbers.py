@@ -11,6 +11,8 @@ from turnstile.functions.text import trim_blanks
 # optional exponent. It rejects what a bare cast would accept but the feeds never mean as numbers:
 # currency signs, type suffixes such as ``12F``, ``NaN`` and ``inf``.
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Plain integers short enough to fit a BIGINT, which are cast directly.
+SHORT_INTEGER = r"^[+-]?[0-9]{1,18}$"
 
 
 def _col(c: str | Column) -> Column:
@@ -36,4 +38,5 @@ def coerce_long(c: str | Column) -> Column:
     """
     t = trim_blanks(_col(c))
     d = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
-    return F.when(d == F.floor(d), t.try_cast("decimal(38,9)").try_cast("bigint"))
+    exact = t.try_cast("decimal(38,9)").try_cast("bigint")
+    return F.when(t.rlike(SHORT_INTEGER), t.try_cast("bigint")).when(d == F.floor(d), exact)

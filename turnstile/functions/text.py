@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Unicode White_Space character: tab, line feed, vertical tab, form feed, carriage return,
-# next line (U+0085) and the separator categories (spaces such as U+00A0, line and paragraph
-# separators). ``F.trim`` only removes ASCII spaces, so tabs and no-break spaces would survive it.
-WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
-EDGE_BLANKS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The 25 Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad through hair space, line
+# separator, paragraph separator, narrow no-break space, medium mathematical space and
+# ideographic space. A bare ``F.trim`` only removes ASCII spaces, so tabs and no-break spaces
+# would survive it.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text that the source feeds use for a missing business value once it has been stringified.
 MISSING_TEXT = "nan"
@@ -21,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_blanks(c: str | Column) -> Column:
     """Remove all Unicode white space from both ends; inner spacing is kept, NULL stays NULL."""
-    return F.regexp_replace(_col(c), EDGE_BLANKS, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_text(

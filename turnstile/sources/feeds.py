@@ -70,6 +70,18 @@ class FeedPaths:
         )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the session has cores.
+
+    Typing the feeds is CPU-bound, and one large row group is read by a single task. A table of
+    many files already yields more partitions than cores, and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _as_text(df: DataFrame, text_cols: Iterable[str], keep: Iterable[str]) -> DataFrame:
     cols = [F.col(c) for c in keep] + [F.col(c).cast("string").alias(c) for c in text_cols]
     return df.select(*cols)
@@ -77,7 +89,7 @@ def _as_text(df: DataFrame, text_cols: Iterable[str], keep: Iterable[str]) -> Da
 
 def read_tickets(spark: SparkSession, path: str) -> DataFrame:
     """Ticket export lines: ``src_file, line_no, exported_at`` plus the nine fields as text."""
-    return _as_text(spark.read.parquet(path), TICKET_TEXT_COLUMNS, TICKET_SOURCE_COLUMNS)
+    return _as_text(spread(spark.read.parquet(path)), TICKET_TEXT_COLUMNS, TICKET_SOURCE_COLUMNS)
 
 
 def read_sections(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +99,7 @@ def read_sections(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weather_obs(spark: SparkSession, path: str) -> DataFrame:
     """Bulk weather observations: ``line_no, station_id, time``, measures as text, ``fetched_at``."""
-    raw = spark.read.parquet(path)
+    raw = spread(spark.read.parquet(path))
     return raw.select(
         "line_no",
         F.col("station_id").cast("string").alias("station_id"),
