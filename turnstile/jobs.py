@@ -27,7 +27,7 @@ def _feeds(folder: str) -> FeedPaths:
 
 
 def _star(spark: SparkSession, folder: str) -> star.Star:
-    return star.build_star(spark, _feeds(folder))
+    return star.build_star(spark, _feeds(folder), staging=run_folder(spark, "star"))
 
 
 def _staged_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +296,7 @@ FILES_PER_LOAD = 64
 def customer_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension of early lines, merged with the accounts of all later lines."""
     raw = _raw_tickets(spark, folder)
-    lines = clean.type_tickets(raw).where(clean.ticket_kept())
+    lines = clean.kept_tickets(raw)
     path = f"{run_folder(spark, 'customer_dim_upsert')}/dim_customer"
     return incremental.customer_dim_upsert(spark, lines, UPSERT_CUTOFF, path)
 

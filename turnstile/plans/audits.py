@@ -18,7 +18,7 @@ from turnstile.plans.clean import (
     section_kept,
     ticket_fields,
     ticket_kept,
-    type_tickets,
+    kept_tickets,
     type_weather,
     weather_kept,
 )
@@ -27,15 +27,26 @@ from turnstile.plans.clean import (
 SPEND_TOLERANCE = 0.005
 
 
-def feed_row_audit(raw_tickets: DataFrame, raw_sections: DataFrame, staged_weather: DataFrame) -> DataFrame:
-    """Rows read, dropped and kept by the cleaning of each feed (``rows_in = dropped + out``)."""
+def feed_row_audit_tickets(raw_tickets: DataFrame) -> DataFrame:
     tickets = raw_tickets.select(*[e.alias(n) for n, e in ticket_fields().items()])
+    return row_audit(tickets, "tickets", ticket_kept())
+
+
+def feed_row_audit_sections(raw_sections: DataFrame) -> DataFrame:
     sections = raw_sections.select(*[e.alias(n) for n, e in section_fields().items()])
-    weather = type_weather(staged_weather)
+    return row_audit(sections, "sections", section_kept())
+
+
+def feed_row_audit_weather(staged_weather: DataFrame) -> DataFrame:
+    return row_audit(type_weather(staged_weather), "weather", weather_kept())
+
+
+def feed_row_audit(raw_tickets: DataFrame, raw_sections: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """Rows read, dropped and kept by the cleaning of each feed (``rows_in = dropped + out``)."""
     return (
-        row_audit(tickets, "tickets", ticket_kept())
-        .unionByName(row_audit(sections, "sections", section_kept()))
-        .unionByName(row_audit(weather, "weather", weather_kept()))
+        feed_row_audit_tickets(raw_tickets)
+        .unionByName(feed_row_audit_sections(raw_sections))
+        .unionByName(feed_row_audit_weather(staged_weather))
     )
 
 
@@ -106,7 +117,7 @@ def unmatched_sales_by_event(fact: DataFrame) -> DataFrame:
 
 def late_ticket_lines(raw_tickets: DataFrame) -> DataFrame:
     """Per game date, kept lines whose export (UTC date) came after the game."""
-    typed = type_tickets(raw_tickets).where(ticket_kept())
+    typed = kept_tickets(raw_tickets)
     days_late = F.datediff(utc_date("exported_at"), F.col("event_date"))
     return (
         typed.withColumn("days_late", days_late)

@@ -75,6 +75,28 @@ def ticket_fields(missing_text: str | None = MISSING_TEXT) -> dict[str, Column]:
     }
 
 
+def keep_rows(
+    df: DataFrame, passthrough: list[str], fields: dict[str, Column], keep: Column
+) -> DataFrame:
+    """Project typed ``fields`` and keep the rows where ``keep`` holds, typing each value once.
+
+    A plain filter on typed columns would be inlined by the optimizer and pushed below the
+    projection, into the scan, so the typing would run twice, the first time before any
+    rebalancing of the scan. Exploding a one-element array that is NULL for a dropped row keeps
+    the test and the values in one projection, where they share the typed expressions.
+    """
+    row = F.struct(*[F.col(c) for c in passthrough], *[e.alias(n) for n, e in fields.items()])
+    kept = df.select(F.explode(F.when(keep, F.array(row))).alias("_row"))
+    return kept.select(*[F.col(f"_row.{c}").alias(c) for c in [*passthrough, *fields]])
+
+
+def _required(fields: dict[str, Column]) -> Column:
+    out = F.lit(True)
+    for c in TICKET_REQUIRED:
+        out = out & fields[c].isNotNull()
+    return out
+
+
 def type_tickets(raw: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
     """Every raw line with its fields typed; other raw columns (``exported_at``...) pass through."""
     fields = ticket_fields(missing_text)
@@ -90,6 +112,13 @@ def ticket_kept() -> Column:
     return out
 
 
+def kept_tickets(raw: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
+    """Typed lines that have a usable date, ticket count and spend; other raw columns pass through."""
+    fields = ticket_fields(missing_text)
+    passthrough = [c for c in raw.columns if c not in fields]
+    return keep_rows(raw, passthrough, fields, _required(fields))
+
+
 def clean_tickets(raw: DataFrame) -> DataFrame:
     """Typed, normalized ticket lines, without deduplication or range checks.
 
@@ -97,7 +126,7 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
     plain numbers. Section and channel are trimmed and lower-cased, the account only trimmed, and
     missing text becomes ``nan``. Lines without a date, count or spend are dropped.
     """
-    return type_tickets(raw).where(ticket_kept()).select(*CLEAN_TICKET_COLUMNS)
+    return kept_tickets(raw).select(*CLEAN_TICKET_COLUMNS)
 
 
 def clean_tickets_filled(raw: DataFrame) -> DataFrame:
@@ -106,7 +135,7 @@ def clean_tickets_filled(raw: DataFrame) -> DataFrame:
     A missing price, row or seat becomes 0; a section, channel or account that was NULL in the
     input becomes ``unknown``. Text that was present but blank stays the empty string.
     """
-    typed = type_tickets(raw, missing_text=None).where(ticket_kept())
+    typed = kept_tickets(raw, missing_text=None)
     return typed.fillna(TICKET_FILL_DEFAULTS).select(*CLEAN_TICKET_COLUMNS)
 
 
@@ -128,6 +157,41 @@ def ticket_quarantine(raw: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+QUARANTINE_COLUMNS = (
+    "src_file",
+    "line_no",
+    "reason",
+    "raw_event_date",
+    "raw_num_tickets",
+    "raw_total_spend",
+)
+
+
+def typed_ticket_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line typed once, with ``kept``, the first failing field and the required raw text.
+
+    Staging this table lets the cleaned lines, the quarantine and the row audit all be read from
+    one typing pass: ``kept`` lines are exactly ``clean_tickets`` and the others exactly
+    ``ticket_quarantine``.
+    """
+    fields = ticket_fields()
+    reason = (
+        F.when(fields["event_date"].isNull(), F.lit("event_date"))
+        .when(fields["num_tickets"].isNull(), F.lit("num_tickets"))
+        .when(fields["total_spend"].isNull(), F.lit("total_spend"))
+    )
+    passthrough = [c for c in raw.columns if c not in fields]
+    return raw.select(
+        *passthrough,
+        *[expr.alias(name) for name, expr in fields.items()],
+        reason.alias("reason"),
+        reason.isNull().alias("kept"),
+        F.col("event_date").alias("raw_event_date"),
+        F.col("num_tickets").alias("raw_num_tickets"),
+        F.col("total_spend").alias("raw_total_spend"),
+    )
+
+
 def section_fields() -> dict[str, Column]:
     return {
         "event_date": coerce_date("event_date"),

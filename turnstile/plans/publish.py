@@ -187,15 +187,22 @@ def star_build(
     raw_sections = read_sections(spark, feeds.sections)
     staged = read_staged_weather(spark, staged_weather)
 
-    tickets = clean.clean_tickets(raw_tickets)
+    # Type every ticket line once; everything below reads the typed lines from files.
+    clean.typed_ticket_lines(raw_tickets).write.mode("overwrite").parquet(
+        build.audit_path("typed_tickets")
+    )
+    typed = spark.read.parquet(build.audit_path("typed_tickets"))
+    tickets = typed.where(F.col("kept")).select(*clean.CLEAN_TICKET_COLUMNS)
     sections = clean.clean_sections(raw_sections)
     weather = clean.clean_weather(staged)
 
     audit_reports = {
-        "feed_row_audit": audits.feed_row_audit(raw_tickets, raw_sections, staged),
+        "feed_row_audit": audits.row_audit(typed, "tickets", F.col("kept"))
+        .unionByName(audits.feed_row_audit_sections(raw_sections))
+        .unionByName(audits.feed_row_audit_weather(staged)),
         "weather_null_profile": audits.weather_null_profile(staged),
         "section_key_conflicts": audits.section_key_conflicts(sections),
-        "ticket_quarantine": clean.ticket_quarantine(raw_tickets),
+        "ticket_quarantine": typed.where(~F.col("kept")).select(*clean.QUARANTINE_COLUMNS),
     }
     for name, df in audit_reports.items():
         df.write.mode("overwrite").parquet(build.audit_path(name))

@@ -28,11 +28,14 @@ from turnstile.operators.joins import bounded_broadcast, hot_keys, salted_join
 from turnstile.operators.keys import dense_ids, first_appearance, keep_first, line_bucket
 from turnstile.plans.clean import (
     CLEAN_MEASURES,
+    CLEAN_TICKET_COLUMNS,
     clean_sections,
     clean_tickets,
     clean_weather,
+    typed_ticket_lines,
 )
 from turnstile.plans.weather import DEFAULT_END, DEFAULT_START, weather_fetch
+from turnstile.session import materialize
 from turnstile.sources.feeds import (
     FeedPaths,
     read_sections,
@@ -117,8 +120,10 @@ def dim_weather(weather: DataFrame) -> DataFrame:
 
 
 def _by_first_line(tickets: DataFrame, key: str, id_col: str, with_lines: bool = False) -> DataFrame:
+    # Numbering reads the distinct members twice (bucket sizes, then ids); they are materialized
+    # once so that the aggregation over every ticket line is not repeated.
     extra = {"lines": F.count(F.lit(1))} if with_lines else None
-    members = first_appearance(tickets, [key], ["src_file", "line_no"], extra)
+    members = materialize(first_appearance(tickets, [key], ["src_file", "line_no"], extra))
     bucket = line_bucket("line_no", 1 << 20, "src_file")
     return dense_ids(members, ["src_file", "line_no"], id_col, bucket)
 
@@ -207,13 +212,39 @@ class CleanFeeds:
     weather: DataFrame
 
 
-def clean_feeds(spark: SparkSession, feeds: FeedPaths, start=DEFAULT_START, end=DEFAULT_END) -> CleanFeeds:
-    """Read and clean the raw feeds (lazily)."""
+def stage_typed_tickets(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Type every raw ticket line once into a Parquet table at ``path``; return the kept lines.
+
+    The dimensions and the fact each read the ticket lines, so reading typed columns from files
+    replaces several typing passes over the raw text with one, and cuts the lineage there.
+    """
+    typed_ticket_lines(raw).write.mode("overwrite").parquet(path)
+    typed = spark.read.parquet(path)
+    return typed.where(F.col("kept")).select(*CLEAN_TICKET_COLUMNS)
+
+
+def clean_feeds(
+    spark: SparkSession,
+    feeds: FeedPaths,
+    start=DEFAULT_START,
+    end=DEFAULT_END,
+    staging: str | None = None,
+) -> CleanFeeds:
+    """Read and clean the raw feeds.
+
+    Lazily, unless ``staging`` names a folder: the typed ticket lines are then written there once
+    (see :func:`stage_typed_tickets`) and read back.
+    """
     staged = weather_fetch(
         read_weather_obs(spark, feeds.weather_obs), read_stations(spark, feeds.stations), start, end
     )
+    raw = read_tickets(spark, feeds.tickets)
+    if staging is None:
+        tickets = clean_tickets(raw)
+    else:
+        tickets = stage_typed_tickets(spark, raw, f"{staging}/typed_tickets")
     return CleanFeeds(
-        tickets=clean_tickets(read_tickets(spark, feeds.tickets)),
+        tickets=tickets,
         sections=clean_sections(read_sections(spark, feeds.sections)),
         weather=clean_weather(staged),
     )
@@ -246,6 +277,12 @@ def star_from_clean(clean: CleanFeeds, salt_buckets: int = DEFAULT_SALT_BUCKETS)
     )
 
 
-def build_star(spark: SparkSession, feeds: FeedPaths, start=DEFAULT_START, end=DEFAULT_END) -> Star:
-    """The star schema straight from the raw feeds, as lazy DataFrames."""
-    return star_from_clean(clean_feeds(spark, feeds, start, end))
+def build_star(
+    spark: SparkSession,
+    feeds: FeedPaths,
+    start=DEFAULT_START,
+    end=DEFAULT_END,
+    staging: str | None = None,
+) -> Star:
+    """The star schema from the raw feeds; lazy unless ``staging`` is given (see ``clean_feeds``)."""
+    return star_from_clean(clean_feeds(spark, feeds, start, end, staging))

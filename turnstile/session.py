@@ -32,3 +32,14 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Used where a result is read more than once and recomputing it would repeat a full pass over
+    the data. A reliable checkpoint on shared storage, unlike a local one, survives the loss of
+    the executors that computed it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -70,15 +70,17 @@ class FeedPaths:
         )
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Rebalance a scan that yields fewer partitions than the session has cores.
 
-    Typing the feeds is CPU-bound, and one large row group is read by a single task. A table of
-    many files already yields more partitions than cores, and is left as it is.
+    Typing the feeds is CPU-bound, and one large Parquet row group is read by a single task. Rows
+    are hash-partitioned on their line identity (``keys``), which spreads them evenly and, unlike
+    a round-robin exchange, needs no sort to be deterministic when a task is retried. A table of
+    many files already yields more partitions than cores and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 
@@ -89,7 +91,8 @@ def _as_text(df: DataFrame, text_cols: Iterable[str], keep: Iterable[str]) -> Da
 
 def read_tickets(spark: SparkSession, path: str) -> DataFrame:
     """Ticket export lines: ``src_file, line_no, exported_at`` plus the nine fields as text."""
-    return _as_text(spread(spark.read.parquet(path)), TICKET_TEXT_COLUMNS, TICKET_SOURCE_COLUMNS)
+    raw = spread(spark.read.parquet(path), ("src_file", "line_no"))
+    return _as_text(raw, TICKET_TEXT_COLUMNS, TICKET_SOURCE_COLUMNS)
 
 
 def read_sections(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +102,7 @@ def read_sections(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weather_obs(spark: SparkSession, path: str) -> DataFrame:
     """Bulk weather observations: ``line_no, station_id, time``, measures as text, ``fetched_at``."""
-    raw = spread(spark.read.parquet(path))
+    raw = spread(spark.read.parquet(path), ("line_no",))
     return raw.select(
         "line_no",
         F.col("station_id").cast("string").alias("station_id"),
