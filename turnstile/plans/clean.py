@@ -78,16 +78,16 @@ def ticket_fields(missing_text: str | None = MISSING_TEXT) -> dict[str, Column]:
 def keep_rows(
     df: DataFrame, passthrough: list[str], fields: dict[str, Column], keep: Column
 ) -> DataFrame:
-    """Project typed ``fields`` and keep the rows where ``keep`` holds, typing each value once.
+    """Project typed ``fields`` and keep the rows where ``keep`` holds.
 
-    A plain filter on typed columns would be inlined by the optimizer and pushed below the
-    projection, into the scan, so the typing would run twice, the first time before any
-    rebalancing of the scan. Exploding a one-element array that is NULL for a dropped row keeps
-    the test and the values in one projection, where they share the typed expressions.
+    A plain filter on typed columns is inlined by the optimizer and pushed below the projection
+    into the scan, so the typing would run in the scan tasks, before any rebalancing of a scan
+    with few partitions. Here the keep test drives a generator (one marker row, or none for a
+    dropped line), which no filter is pushed through; the typed fields are projected above it,
+    so columns a consumer does not use are still pruned from the scan.
     """
-    row = F.struct(*[F.col(c) for c in passthrough], *[e.alias(n) for n, e in fields.items()])
-    kept = df.select(F.explode(F.when(keep, F.array(row))).alias("_row"))
-    return kept.select(*[F.col(f"_row.{c}").alias(c) for c in [*passthrough, *fields]])
+    marked = df.select(*df.columns, F.explode(F.when(keep, F.array(F.lit(True)))).alias("_kept"))
+    return marked.select(*passthrough, *[e.alias(n) for n, e in fields.items()])
 
 
 def _required(fields: dict[str, Column]) -> Column:
