@@ -40,6 +40,9 @@ CASES = [
     (jobs.section_price_by_city, reports_sql.SECTION_PRICE_BY_CITY_SQL),
     (jobs.customer_event_counts, reports_sql.CUSTOMER_EVENT_COUNTS_SQL),
     (jobs.top_customers_by_spend, reports_sql.TOP_CUSTOMERS_BY_SPEND_SQL),
+    (jobs.refund_summary_by_event, reports_sql.REFUND_SUMMARY_BY_EVENT_SQL),
+    (jobs.channel_mix_by_weekday, reports_sql.CHANNEL_MIX_BY_WEEKDAY_SQL),
+    (jobs.new_vs_returning_by_season, reports_sql.NEW_VS_RETURNING_BY_SEASON_SQL),
     (jobs.feed_row_audit, audits_sql.FEED_ROW_AUDIT_SQL),
     (jobs.weather_null_profile, audits_sql.WEATHER_NULL_PROFILE_SQL),
     (jobs.section_key_conflicts, audits_sql.SECTION_KEY_CONFLICTS_SQL),

@@ -198,6 +198,18 @@ def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers_by_spend(_star(spark, folder))
 
 
+def refund_summary_by_event(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.refund_summary_by_event(_star(spark, folder))
+
+
+def channel_mix_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.channel_mix_by_weekday(_star(spark, folder))
+
+
+def new_vs_returning_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.new_vs_returning_by_season(_star(spark, folder))
+
+
 # Audits
 
 

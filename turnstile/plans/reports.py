@@ -365,6 +365,66 @@ def top_customers_by_spend(star: Star, n: int = 20) -> DataFrame:
     )
 
 
+def refund_summary_by_event(star: Star) -> DataFrame:
+    """Per game: refunded lines, tickets and spend beside the game's gross sales.
+
+    A refund line has negative tickets or negative spend. Gross figures sum the positive values,
+    refunds the negated negative ones; ``refund_pct`` is refunded over gross spend, in percent.
+    """
+    tickets = F.col("num_tickets")
+    spend = F.col("total_spend")
+    per_game = _with_venue(star).groupBy("event_date", "home_city").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if((tickets < 0) | (spend < 0)).cast("bigint").alias("refund_lines"),
+        F.coalesce(F.sum(F.when(tickets > 0, tickets)), F.lit(0)).cast("bigint").alias("gross_tickets"),
+        F.coalesce(-F.sum(F.when(tickets < 0, tickets)), F.lit(0)).cast("bigint").alias("refunded_tickets"),
+        F.coalesce(F.sum(F.when(spend > 0, spend)), F.lit(0.0)).alias("gross_spend"),
+        F.coalesce(-F.sum(F.when(spend < 0, spend)), F.lit(0.0)).alias("refunded_spend"),
+    )
+    return per_game.withColumn(
+        "refund_pct", round_half_away(percent("refunded_spend", "gross_spend"))
+    ).orderBy("event_date", "home_city")
+
+
+def channel_mix_by_weekday(star: Star) -> DataFrame:
+    """Each purchase channel's share of the tickets sold for games on each day of the week."""
+    rows = _with_date(star).join(star.dim_channel, "channel_id", "inner")
+    sold = rows.groupBy("weekday", "weekday_name", "purchase_channel").agg(
+        F.sum("num_tickets").alias("total_tickets_sold")
+    )
+    return sold.select(
+        "weekday",
+        "weekday_name",
+        "purchase_channel",
+        "total_tickets_sold",
+        share_of_group("total_tickets_sold", ["weekday"]).alias("percent_of_weekday_tickets"),
+    ).orderBy("weekday", F.col("percent_of_weekday_tickets").desc())
+
+
+def new_vs_returning_by_season(star: Star) -> DataFrame:
+    """Per season and host city: accounts in their first season with the league against returning ones.
+
+    An account's first season is the earliest season in which it bought for any game with a venue;
+    it is new in that season and returning in every later one.
+    """
+    rows = _with_venue(star).select(
+        "customer_id", "home_city", season_label("event_date").alias("season")
+    )
+    seen = rows.select("customer_id", "season", "home_city").distinct()
+    first = seen.groupBy("customer_id").agg(F.min("season").alias("first_season"))
+    tagged = seen.join(first, "customer_id")
+    return (
+        tagged.groupBy("season", "home_city")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.count_if(F.col("season") == F.col("first_season")).cast("bigint").alias("new_accounts"),
+            F.count_if(F.col("season") > F.col("first_season")).cast("bigint").alias("returning_accounts"),
+        )
+        .withColumn("returning_pct", round_half_away(percent("returning_accounts", "accounts")))
+        .orderBy("season", "home_city")
+    )
+
+
 # Sort order of each standard report as (column, descending), used to preview a saved report
 # without recomputing it.
 REPORT_ORDER = {

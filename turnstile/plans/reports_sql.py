@@ -222,3 +222,46 @@ REPORT_SUITE_COUNTS_SQL = " UNION ALL ".join(
         ("attendance_per_game", ATTENDANCE_PER_GAME_SQL),
     ]
 )
+
+REFUND_SUMMARY_BY_EVENT_SQL = f"""WITH {STAR_CTES},
+per_game AS (
+  SELECT f.event_date, v.home_city, count(*) AS lines,
+         count(*) FILTER (WHERE f.num_tickets < 0 OR f.total_spend < 0) AS refund_lines,
+         coalesce(sum(f.num_tickets) FILTER (WHERE f.num_tickets > 0), 0) AS gross_tickets,
+         coalesce(-sum(f.num_tickets) FILTER (WHERE f.num_tickets < 0), 0) AS refunded_tickets,
+         coalesce(sum(f.total_spend) FILTER (WHERE f.total_spend > 0), 0.0) AS gross_spend,
+         coalesce(-sum(f.total_spend) FILTER (WHERE f.total_spend < 0), 0.0) AS refunded_spend
+  FROM fact_ticket_sales f JOIN dim_venue v ON f.venue_id = v.venue_id
+  GROUP BY f.event_date, v.home_city)
+SELECT event_date, home_city, lines, CAST(refund_lines AS BIGINT) AS refund_lines,
+       CAST(gross_tickets AS BIGINT) AS gross_tickets, CAST(refunded_tickets AS BIGINT) AS refunded_tickets,
+       gross_spend, refunded_spend,
+       {r2('refunded_spend / nullif(gross_spend, 0) * 100')} AS refund_pct
+FROM per_game ORDER BY event_date, home_city"""
+
+CHANNEL_MIX_BY_WEEKDAY_SQL = f"""WITH {STAR_CTES},
+sold AS (
+  SELECT d.weekday, d.weekday_name, ch.purchase_channel, sum(f.num_tickets) AS total_tickets_sold
+  FROM fact_ticket_sales f
+  JOIN dim_date d ON f.date_id = d.date_id
+  JOIN dim_channel ch ON f.channel_id = ch.channel_id
+  GROUP BY d.weekday, d.weekday_name, ch.purchase_channel)
+SELECT weekday, weekday_name, purchase_channel, CAST(total_tickets_sold AS BIGINT) AS total_tickets_sold,
+       {r2('CAST(total_tickets_sold AS DOUBLE) / nullif(sum(total_tickets_sold) OVER (PARTITION BY weekday), 0) * 100')}
+         AS percent_of_weekday_tickets
+FROM sold ORDER BY weekday, percent_of_weekday_tickets DESC NULLS LAST"""
+
+NEW_VS_RETURNING_BY_SEASON_SQL = f"""WITH {STAR_CTES},
+seen AS (
+  SELECT DISTINCT f.customer_id, v.home_city,
+         CAST(CASE WHEN month(f.event_date) >= 7 THEN year(f.event_date) ELSE year(f.event_date) - 1 END AS VARCHAR)
+         || '-' || lpad(CAST((CASE WHEN month(f.event_date) >= 7 THEN year(f.event_date) ELSE year(f.event_date) - 1 END + 1) % 100 AS VARCHAR), 2, '0')
+         AS season
+  FROM fact_ticket_sales f JOIN dim_venue v ON f.venue_id = v.venue_id),
+first AS (SELECT customer_id, min(season) AS first_season FROM seen GROUP BY customer_id)
+SELECT s.season, s.home_city, count(*) AS accounts,
+       count(*) FILTER (WHERE s.season = f.first_season) AS new_accounts,
+       count(*) FILTER (WHERE s.season > f.first_season) AS returning_accounts,
+       {r2('CAST(count(*) FILTER (WHERE s.season > f.first_season) AS DOUBLE) / count(*) * 100')} AS returning_pct
+FROM seen s JOIN first f ON s.customer_id = f.customer_id
+GROUP BY s.season, s.home_city ORDER BY s.season, s.home_city"""
