@@ -17,6 +17,7 @@ a rerun after a stop at any point simply starts again from the raw feeds.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,13 @@ LOAD_ORDER = tuple(STAR_SCHEMAS)
 FACT_CLUSTER_COLUMNS = ("event_date", "venue_id", "channel_id")
 
 
+def run_concurrently(tasks, max_workers: int = 4) -> None:
+    """Run independent Spark actions from a few driver threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 class NoWeatherError(RuntimeError):
     """No listed weather station delivered a row in the fetch window."""
 
@@ -204,27 +212,36 @@ def star_build(
         "section_key_conflicts": audits.section_key_conflicts(sections),
         "ticket_quarantine": typed.where(~F.col("kept")).select(*clean.QUARANTINE_COLUMNS),
     }
-    for name, df in audit_reports.items():
-        df.write.mode("overwrite").parquet(build.audit_path(name))
-
-    members = star.customer_members(tickets)
-    dims = {
-        "dim_venue": star.dim_venue(sections),
-        "dim_weather": star.dim_weather(weather),
-        "dim_date": star.dim_date(tickets),
-        "dim_channel": star.dim_channel(tickets),
-        "customer_members": members,
-    }
-    csv_sink(dims["dim_venue"], build.table_path("dim_venue"))
-    csv_sink(dims["dim_weather"], build.table_path("dim_weather"))
-    csv_sink(dims["dim_date"], build.table_path("dim_date"))
-    csv_sink(dims["dim_channel"], build.table_path("dim_channel"))
-    # The customer dimension is staged together with each account's line count, which decides
-    # which accounts are salted in the fact join; the published table has the two columns only.
-    members.write.mode("overwrite").parquet(build.audit_path("customer_lines"))
-    staged_members = spark.read.parquet(build.audit_path("customer_lines"))
-    csv_sink(staged_members.select("acct_id", "customer_id"), build.table_path("dim_customer"))
 
+    def write_audit(name: str, df: DataFrame):
+        return lambda: df.write.mode("overwrite").parquet(build.audit_path(name))
+
+    def stage_dim(name: str, make):
+        return lambda: csv_sink(make(), build.table_path(name))
+
+    def stage_members():
+        # The customer dimension is staged together with each account's line count, which
+        # decides which accounts are salted in the fact join; the table has two columns only.
+        star.customer_members(tickets).write.mode("overwrite").parquet(
+            build.audit_path("customer_lines")
+        )
+        members = spark.read.parquet(build.audit_path("customer_lines"))
+        csv_sink(members.select("acct_id", "customer_id"), build.table_path("dim_customer"))
+
+    # The audits and the dimensions are independent of each other: their jobs are submitted
+    # together so that small jobs do not leave the cluster idle while each waits its turn.
+    run_concurrently(
+        [write_audit(name, df) for name, df in audit_reports.items()]
+        + [
+            stage_dim("dim_venue", lambda: star.dim_venue(sections)),
+            stage_dim("dim_weather", lambda: star.dim_weather(weather)),
+            stage_dim("dim_date", lambda: star.dim_date(tickets)),
+            stage_dim("dim_channel", lambda: star.dim_channel(tickets)),
+            stage_members,
+        ]
+    )
+
+    staged_members = spark.read.parquet(build.audit_path("customer_lines"))
     fact = star.fact_ticket_sales(
         tickets,
         sections,
