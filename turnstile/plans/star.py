@@ -17,6 +17,7 @@ Join plan of the fact, largest side first:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -254,8 +255,11 @@ def star_from_clean(clean: CleanFeeds, salt_buckets: int = DEFAULT_SALT_BUCKETS)
     """All six tables from the cleaned feeds, as lazy DataFrames."""
     venues = dim_venue(clean.sections)
     weather = dim_weather(clean.weather)
-    channels = dim_channel(clean.tickets)
-    members = customer_members(clean.tickets)
+    # Both dimensions materialize their distinct members; the two jobs are independent.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        channels_job = pool.submit(dim_channel, clean.tickets)
+        members_job = pool.submit(customer_members, clean.tickets)
+        channels, members = channels_job.result(), members_job.result()
     customers = members.select("acct_id", "customer_id")
     fact = fact_ticket_sales(
         clean.tickets,
