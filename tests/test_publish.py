@@ -52,7 +52,7 @@ def test_published_fact_is_range_clustered(spark, folder_001):
     build = publish.star_build(spark, feeds, f"{run}/weather", f"{run}/star")
     location = f"{fresh('tables-')}/clustered_db"
     publish.star_publish(spark, build, "clustered_db", location, partitions=4)
-    fact = spark.read.parquet(f"{location}/fact_ticket_sales")
+    fact = spark.table("clustered_db.fact_ticket_sales")
     spans = (
         fact.withColumn("file", F.input_file_name())
         .groupBy("file")
@@ -64,6 +64,19 @@ def test_published_fact_is_range_clustered(spark, folder_001):
         assert a.hi <= b.lo
 
 
+def test_a_rerun_swaps_in_a_new_version_and_keeps_the_old_one_readable(spark, folder_001):
+    from turnstile.sources.sinks import swap_in_table
+
+    root = f"{fresh('tables-')}/versions"
+    first = swap_in_table(spark.range(3), "default.versioned", root)
+    old_reader = spark.table("default.versioned")
+    second = swap_in_table(spark.range(5), "default.versioned", root)
+    assert first != second
+    assert spark.table("default.versioned").count() == 5
+    assert spark.read.parquet(first).count() == 3
+    assert old_reader.count() in (3, 5)
+
+
 def test_no_weather_means_nothing_is_staged(spark, folder_001, tmp_path):
     # Made-up lookup whose stations never report.
     stations = spark.createDataFrame([("Nowhere", "ZZ999")], "city string, station_id string")

@@ -60,11 +60,7 @@ def test_matches_reference_sql(spark, folder_01, job, sql):
     check_against_sql(job(spark, folder_01), sql, folder_01)
 
 
-ODD_CASES = [c for c in CASES if c[0].__name__ in {
-    "clean_tickets", "clean_sections", "clean_weather", "dim_customer", "dim_channel",
-    "fact_ticket_sales", "sales_by_city", "attendance_per_game", "repeat_customers_by_city",
-    "feed_row_audit", "ticket_quarantine",
-}]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

@@ -8,7 +8,8 @@ The refresh runs in three steps, each reading what the previous one wrote:
    The dimensions are written first and read back before the fact is keyed against them, which
    cuts the lineage (a lost executor recomputes from files, not from the raw feeds) and
    guarantees that the fact carries exactly the staged ids;
-3. ``star_publish`` loads each staged folder with its declared schema and replaces the table.
+3. ``star_publish`` loads each staged folder with its declared schema and swaps it in as a new
+   version of the table, so readers never see a half-written table.
 
 Every run stages into a new folder, so a table is never overwritten while it is being read, and
 a rerun after a stop at any point simply starts again from the raw feeds.
@@ -49,10 +50,10 @@ from turnstile.sources.feeds import (
     read_weather_obs,
 )
 from turnstile.sources.sinks import (
-    clustered_write,
+    clustered,
     csv_sink,
     partitioned_write,
-    table_overwrite,
+    swap_in_table,
     typed_load,
 )
 
@@ -274,11 +275,9 @@ def star_publish(
         qualified = f"{database}.{name}"
         try:
             df = build.load(spark, name)
-            path = f"{location}/{name}"
             if name == "fact_ticket_sales":
-                clustered_write(df, qualified, FACT_CLUSTER_COLUMNS, path, partitions)
-            else:
-                table_overwrite(df, qualified, path)
+                df = clustered(df, FACT_CLUSTER_COLUMNS, partitions)
+            swap_in_table(df, qualified, f"{location}/{name}")
             statuses.append((name, spark.table(qualified).count(), "loaded"))
         except Exception:
             statuses.append((name, None, "failed"))
@@ -323,10 +322,10 @@ def report_suite(spark: SparkSession, database: str, location: str) -> DataFrame
     counts = []
     for name, report in reports.STANDARD_REPORTS.items():
         result = report(published)
-        table_overwrite(result, f"{database}.report_{name}", f"{location}/report_{name}")
+        swap_in_table(result, f"{database}.report_{name}", f"{location}/report_{name}")
         kept = spark.table(f"{database}.report_{name}")
         preview = kept.orderBy(*reports.report_order(name)).limit(reports.PREVIEW_ROWS[name])
-        table_overwrite(preview, f"{database}.preview_{name}", f"{location}/preview_{name}")
+        swap_in_table(preview, f"{database}.preview_{name}", f"{location}/preview_{name}")
         counts.append((name, kept.count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 

@@ -13,7 +13,9 @@ from turnstile.sources.feeds import (
     read_weather_obs,
 )
 from turnstile.sources.sinks import (
+    clustered,
     clustered_write,
+    swap_in_table,
     csv_sink,
     partitioned_write,
     table_overwrite,
@@ -26,7 +28,9 @@ __all__ = [
     "STATION_COLUMNS",
     "TICKET_TEXT_COLUMNS",
     "WEATHER_MEASURES",
+    "clustered",
     "clustered_write",
+    "swap_in_table",
     "csv_scan",
     "csv_sink",
     "partitioned_write",

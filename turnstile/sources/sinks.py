@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,16 @@ def table_overwrite(df: DataFrame, name: str, path: str | None = None) -> None:
     writer.saveAsTable(name)
 
 
+def clustered(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted by ``cols``.
+
+    Written out, each file then holds a disjoint, sorted key range, so Parquet min/max statistics
+    let readers that filter on the leading columns skip whole files and row groups.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+
+
 def clustered_write(
     df: DataFrame,
     name: str,
@@ -78,14 +89,29 @@ def clustered_write(
     path: str | None = None,
     partitions: int | None = None,
 ) -> None:
-    """Replace a table with rows range-partitioned and sorted by ``cols``.
+    """Replace a table with rows clustered by ``cols`` (see :func:`clustered`)."""
+    table_overwrite(clustered(df, cols, partitions), name, path)
 
-    Each file then holds a disjoint, sorted key range, so Parquet min/max statistics let
-    readers that filter on the leading columns skip whole files and row groups.
+
+def swap_in_table(df: DataFrame, name: str, root: str) -> str:
+    """Replace table ``name`` whole by writing ``df`` to a new folder under ``root`` and repointing.
+
+    Readers of the table keep reading the complete previous version until the catalog entry is
+    switched, so a table is never overwritten while it is being read, and a write that stops half
+    way leaves the published table untouched. Earlier versions stay in place for their readers;
+    removing them is a retention decision for the operator. Returns the new version's folder.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    table_overwrite(ordered, name, path)
+    spark = df.sparkSession
+    version = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    written = spark.read.parquet(version).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == written:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=version, source="parquet")
+    return version
 
 
 def partitioned_write(df: DataFrame, path: str, cols: Sequence[str]) -> None:
