@@ -332,7 +332,12 @@ def report_suite(spark: SparkSession, database: str, location: str) -> DataFrame
 
 def fact_year_partition_write(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Store the fact partitioned by calendar year of the game; read back rows per partition."""
-    partitioned_write(fact.withColumn("year", F.year("event_date").cast("int")), path, ["year"])
+    partitioned_write(
+        fact.withColumn("year", F.year("event_date").cast("int")),
+        path,
+        ["year"],
+        spread_by=["event_date", "venue_id", "customer_id"],
+    )
     back = spark.read.parquet(path)
     return back.groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("fact_rows")

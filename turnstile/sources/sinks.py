@@ -72,14 +72,21 @@ def table_overwrite(df: DataFrame, name: str, path: str | None = None) -> None:
     writer.saveAsTable(name)
 
 
+# Rows per written file; a task whose range holds more writes several files, each still a
+# disjoint slice of the sorted range.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def clustered(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by ``cols``.
 
     Written out, each file then holds a disjoint, sorted key range, so Parquet min/max statistics
-    let readers that filter on the leading columns skip whole files and row groups.
+    let readers that filter on the leading columns skip whole files and row groups. Without a
+    partition count, adaptive execution merges small neighbouring ranges, which keeps them
+    ordered.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols)
 
 
 def clustered_write(
@@ -103,7 +110,7 @@ def swap_in_table(df: DataFrame, name: str, root: str) -> str:
     """
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(version)
     written = spark.read.parquet(version).schema
     if spark.catalog.tableExists(name) and spark.table(name).schema == written:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
@@ -114,15 +121,19 @@ def swap_in_table(df: DataFrame, name: str, root: str) -> str:
     return version
 
 
-def partitioned_write(df: DataFrame, path: str, cols: Sequence[str]) -> None:
+def partitioned_write(
+    df: DataFrame, path: str, cols: Sequence[str], spread_by: Sequence[str] = ()
+) -> None:
     """Replace a Parquet folder with one sub-folder per value of ``cols``.
 
-    Rows are first shuffled by the partition columns so that each value is written by one task
-    into few files, rather than every task writing a small file into every partition.
+    Rows are range-partitioned on ``cols`` followed by ``spread_by``: each task then writes into
+    one or two partition folders instead of a small file into every one, while a large partition
+    value (a busy year) is still split over many tasks by the finer columns.
     """
     (
-        df.repartition(*cols)
+        df.repartitionByRange(*cols, *spread_by)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*cols)
         .parquet(path)
     )

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.operators.joins import bounded_broadcast
 from turnstile.plans import clean
 from turnstile.streaming.sinks import read_batches, write_batch
-from turnstile.streaming.tickets import read_ticket_stream
+from turnstile.streaming.tickets import DEFAULT_FILES_PER_TRIGGER, read_ticket_stream
 
 PAIR_SCHEMA = (
     "event_date date, home_city string, acct_id string, spend double, tickets bigint, rows bigint"
@@ -37,7 +38,7 @@ def event_sales_stream(
     venues: DataFrame,
     out: str,
     *,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream ticket lines from ``source`` and return the per-game totals over all input so far.
 
@@ -45,7 +46,7 @@ def event_sales_stream(
     batch build; lines are matched to them as the fact table matches them, and lines without a
     venue are left out.
     """
-    keys = F.broadcast(venue_keys(sections, venues))
+    keys = bounded_broadcast(venue_keys(sections, venues))
     lines = clean.clean_tickets(read_ticket_stream(spark, source, files_per_trigger))
     pairs = (
         lines.join(keys, ["event_date", "section"], "inner")

@@ -17,13 +17,18 @@ CLEAN_TICKET_SCHEMA = (
     "ticket_price double, purchase_channel string, acct_id string, num_tickets bigint, "
     "total_spend double"
 )
+# Export files taken into one micro-batch, so that a large backlog is worked off in bounded steps.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 QUARANTINE_SCHEMA = (
     "src_file string, line_no bigint, reason string, raw_event_date string, "
     "raw_num_tickets string, raw_total_spend string"
 )
 
 
-def read_ticket_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_ticket_stream(
+    spark: SparkSession, source: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
     """Ticket export lines as a stream, with the declared raw schema (no inference)."""
     reader = spark.readStream.schema(RAW_TICKET_SCHEMA)
     if files_per_trigger:
@@ -36,7 +41,7 @@ def clean_ticket_stream(
     source: str,
     out: str,
     *,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> tuple[DataFrame, DataFrame]:
     """Clean every export line arriving at ``source``; return (cleaned, quarantined) as read back.
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.operators.joins import bounded_broadcast
 from turnstile.operators.keys import dense_ids, keep_first, line_bucket
 from turnstile.plans import clean
 from turnstile.plans.star import DIM_WEATHER_COLUMNS
@@ -39,7 +40,7 @@ def weather_dimension_stream(
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
     *,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Stream observations from ``source`` into the weather dimension; return it as read back."""
     reader = spark.readStream.schema(RAW_WEATHER_SCHEMA)
@@ -48,7 +49,7 @@ def weather_dimension_stream(
     obs = reader.parquet(source).where(
         F.col("time").between(start.isoformat(), end.isoformat())
     )
-    staged = obs.join(F.broadcast(station_lookup(stations)), "station_id", "inner")
+    staged = obs.join(bounded_broadcast(station_lookup(stations)), "station_id", "inner")
     cleaned = clean.clean_weather(staged)
     root = f"{out}/dim_weather"
 
