@@ -47,3 +47,28 @@ def test_customer_numbering_has_no_single_partition_pass_over_accounts(lazy_star
     text = plan_text(lazy_star.dim_customer)
     # The only single-partition exchange numbers bucket sizes, one row per export file bucket.
     assert text.count("SinglePartition") <= 1
+
+
+def test_hot_accounts_are_salted_when_customers_are_not_broadcast(spark, folder_01):
+    from pyspark.sql import functions as F
+
+    from tests.compare import check_against_sql
+    from turnstile.plans import star_sql
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Small inputs would otherwise be coalesced into one partition, hiding how rows spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        built = star.build_star(spark, FeedPaths.in_folder(folder_01))
+        fact = built.fact_ticket_sales
+        text = plan_text(fact)
+        assert "SortMergeJoin" in text and "_salt" in text
+        check_against_sql(fact, star_sql.FACT_TICKET_SALES_SQL, folder_01)
+        hot_id = built.dim_customer.where(F.col("acct_id") == "A0000000100").first().customer_id
+        hot = fact.where(F.col("customer_id") == hot_id)
+        tasks = hot.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert tasks > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
