@@ -10,8 +10,8 @@ every bit in which two bitmaps differ stands for at least one shingle that only
 bounds the overlap from above. Pairs that pass are decided by intersecting the sorted sets.
 
 A large family of near copies must not be compared pair by pair. A first pass therefore proposes for
-each set only the first similar leader of its tile, and the links found that way make groups. A
-second pass compares all sets of a tile that are still in different groups, so no group is missed.
+each set only the most similar leader of its tile, where the sets that share tiles with the most others
+lead: the text that a family was copied from does. The links found that way make groups. A second pass compares all sets of a tile that are still in different groups, so no group is missed.
 """
 
 from __future__ import annotations
@@ -54,8 +54,8 @@ def set_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Hashed bitmap of a set as 64-bit words, with at least one bit for each shingle."""
-    bits = max(_MIN_BITS, 1 << (len(shingles) - 1).bit_length())
+    """Hashed bitmap of a set as 64-bit words, with four to eight bits for each shingle."""
+    bits = max(_MIN_BITS, 4 << (len(shingles) - 1).bit_length())
     flags = np.zeros(bits, np.uint8)
     flags[(shingles >> np.uint64(65 - bits.bit_length())).astype(np.int64)] = 1
     return np.packbits(flags).view(np.uint64)
@@ -93,7 +93,7 @@ def _postings(sets: DataFrame, threshold: int) -> DataFrame:
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(math.log(100 / threshold))).cast("bigint")
     rows = sets.select("digest", "n_shingles", band.alias("_band"), F.explode("keys").alias("key"))
     tiles = rows.select("digest", "n_shingles", "key", F.explode(F.array(F.lit(0), F.lit(1))).alias("visitor"), "_band")
-    return tiles.select("digest", "n_shingles", F.xxhash64("key", F.col("_band") + F.col("visitor")).alias("tile"), "visitor")
+    return tiles.select("digest", "n_shingles", "key", F.xxhash64("key", F.col("_band") + F.col("visitor")).alias("tile"), "visitor")
 
 
 class _Tile:
@@ -105,19 +105,20 @@ class _Tile:
 
 
 def _similar(a: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, threshold: int) -> np.ndarray:
-    """Which of ``others`` may be linked with ``a``, going by sizes and differing bits."""
+    """Which of ``others`` may be linked with ``a``, going by sizes and differing bits; the closest first."""
     differ = np.bitwise_count(others ^ a).sum(axis=1, dtype=np.int64)
     both = sizes + size
     # The overlap is at most (both - differ) / 2, and a link needs threshold / (100 + threshold) of both.
     fits = (both - differ) * (100 + threshold) >= 2 * threshold * both
-    return np.flatnonzero(fits & (100 * np.minimum(sizes, size) >= threshold * np.maximum(sizes, size)))
+    found = np.flatnonzero(fits & (100 * np.minimum(sizes, size) >= threshold * np.maximum(sizes, size)))
+    return found[np.argsort(differ[found], kind="stable")]
 
 
 def _leader_pairs(rows: list[tuple], threshold: int):
-    """For each set the first similar leader; a set of the tile's own band without one becomes a leader."""
+    """For each set the most similar leader; a set of the tile's own band without one becomes a leader."""
     length = min(len(r[2]) for r in rows) // 8
     leaders, sizes, names = np.zeros((8, length), np.uint64), np.zeros(8, np.int64), []
-    for digest, size, data, visitor, *_ in sorted(rows, key=lambda r: (r[3], r[0])):
+    for digest, size, data, visitor, _ in sorted(rows, key=lambda r: (r[3], -r[4], r[0])):
         words, n = _folded(np.frombuffer(data, np.uint64), length), len(names)
         near = _similar(words, size, leaders[:n], sizes[:n], threshold) if n else ()
         if len(near):
@@ -130,16 +131,21 @@ def _leader_pairs(rows: list[tuple], threshold: int):
 
 
 def _open_pairs(rows: list[tuple], threshold: int):
-    """All similar pairs of sets that are in different groups and, if cut, in different blocks."""
+    """All similar pairs of sets that are in different groups and, if cut, in different blocks.
+
+    Sets that share several keys meet in as many tiles; the tile of the first such key has the pair.
+    """
     length = min(len(r[2]) for r in rows) // 8
     maps = np.stack([_folded(np.frombuffer(r[2], np.uint64), length) for r in rows])
     sizes, visitor = np.array([r[1] for r in rows]), np.array([r[3] for r in rows])
     _, group = np.unique([r[4] for r in rows], return_inverse=True)
     block, cut = np.array([r[5] for r in rows]), rows[0][6]
+    keys, own = np.array([r[7] for r in rows]), rows[0][8]
     for i in np.flatnonzero(visitor == 0):
         # Pairs within the band are met once, by the earlier row; visitors by every row of the band.
         other = np.flatnonzero((group != group[i]) & ((visitor == 1) | (np.arange(len(rows)) > i)) & (~cut | (block != block[i])))
-        for j in other[_similar(maps[i], sizes[i], maps[other], sizes[other], threshold)]:
+        other = other[_similar(maps[i], sizes[i], maps[other], sizes[other], threshold)]
+        for j in other[keys[i][(keys[other] == keys[i]).argmax(axis=1)] == own]:
             yield rows[i][0], rows[j][0]
 
 
@@ -217,21 +223,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     postings = _postings(sets, threshold)
     # A tile without a set of its own band, or with a single set, has no pair.
-    shared = postings.groupBy("tile").agg(F.count(F.lit(1)).alias("_n"), F.min("visitor").alias("_v")).where("_n > 1 and _v = 0").select("tile")
-    maps = sets.select("digest", "bitmap")
-    postings = kept(postings.join(shared, "tile").join(maps, "digest").select("tile", "digest", "n_shingles", "bitmap", "visitor"), "tiles")
+    shared = postings.groupBy("tile").agg(F.count(F.lit(1)).alias("_n"), F.min("visitor").alias("_v")).where("_n > 1 and _v = 0").select("tile", "_n")
+    shared = kept(postings.join(shared, "tile"), "shared-tiles")
+    mates = shared.groupBy("digest").agg(F.sum("_n").alias("mates")).join(sets.select("digest", "bitmap"), "digest")
+    postings = shared.join(mates, "digest").select("tile", "digest", "n_shingles", "bitmap", "visitor", "mates")
 
     pairs = kept(_pairs(postings, _leader_pairs, threshold), "leader-pairs")
     links = kept(_links(pairs, sets, docs, id_col, text_col, threshold), "leader-links")
     groups = components(links)
 
-    grouped = postings.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("_group", F.coalesce("root", "digest")).drop("root")
+    grouped = shared.select("tile", "key", "digest", "n_shingles", "visitor").join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("_group", F.coalesce("root", "digest")).drop("root")
     mixed_tiles = grouped.groupBy("tile").agg(F.min("_group").alias("_a"), F.max("_group").alias("_b"), F.count(F.lit(1)).alias("_n"))
     mixed_tiles = mixed_tiles.where("_a != _b").select("tile", F.ceil(F.col("_n") / BLOCK_SETS).cast("int").alias("_blocks"))
     cut = grouped.join(mixed_tiles, "tile").withColumn("_block", F.pmod(F.xxhash64("digest"), F.col("_blocks")).cast("int"))
     cut = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     place = F.xxhash64("tile", F.least("_block", "_other"), F.greatest("_block", "_other"))
-    cut = cut.select(place.alias("tile"), "digest", "n_shingles", "bitmap", "visitor", "_group", "_block", (F.col("_block") != F.col("_other")).alias("_apart"))
+    cut = cut.join(sets.select("digest", "bitmap", "keys"), "digest").select(place.alias("tile"), "digest", "n_shingles", "bitmap", "visitor", "_group", "_block", (F.col("_block") != F.col("_other")).alias("_apart"), "keys", "key")
     more = kept(_pairs(cut, _open_pairs, threshold).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
     if not more.isEmpty():
         links = links.unionByName(_links(more, sets, docs, id_col, text_col, threshold))
