@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.frames import extended, text_slices
 
 # Labelled texts of either class that the model is fitted on, at most, and their longest length.
-MAX_TRAINING_TEXTS = 3_000
+MAX_TRAINING_TEXTS = 1_500
 MAX_TRAINING_CHARS = 100_000
 LANDMARKS = 256
 DECAY = 0.6
