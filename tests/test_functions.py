@@ -77,9 +77,17 @@ def test_season_boundaries(spark):
 def test_strict_date_raises_on_malformed_text(spark):
     import pytest
 
-    df = one_col(spark, ["2024-01-05", "2024-1x-05"])
-    with pytest.raises(Exception):
-        df.select(strict_date("v")).collect()
+    assert one_col(spark, ["2024-01-05", None]).select(strict_date("v")).collect() == [(dt.date(2024, 1, 5),), (None,)]
+    for text in ("2024-1x-05", "2024-05", "2024", ""):
+        with pytest.raises(Exception, match="yyyy-MM-dd"):
+            one_col(spark, [text]).select(strict_date("v")).collect()
+
+
+def test_numbers_beyond_a_double_are_not_rounded_into_range(spark):
+    texts = ["1e400", "-1e400", "9007199254740993.5", "9007199254740993.0", "1.00000000000001", "2e3"]
+    df = one_col(spark, texts)
+    assert [r[0] for r in df.select(coerce_double("v")).collect()][:2] == [None, None]
+    assert [r[0] for r in df.select(coerce_long("v")).collect()] == [None, None, None, 9007199254740993, None, 2000]
 
 
 def test_utc_date_ignores_session_time_zone(spark):

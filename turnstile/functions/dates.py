@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Month/day/four-digit year with optional leading zeros, the form the ticket exports and the
 # capacity sheet use.
 MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Year, month and day as the weather feed writes them.
+ISO_TEXT = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -27,8 +29,10 @@ def coerce_date(c: str | Column) -> Column:
 
 
 def strict_date(c: str | Column) -> Column:
-    """Parse ISO date text; malformed text raises (ANSI mode) and NULL stays NULL."""
-    return F.to_date(_col(c))
+    """Parse ``yyyy-MM-dd`` text; anything else, a bare year or month too, raises. NULL stays NULL."""
+    c = _col(c)
+    malformed = F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), c)).cast("date")
+    return F.when(c.rlike(ISO_TEXT), F.to_date(c)).when(c.isNotNull(), malformed)
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -27,16 +27,19 @@ def is_plain_number(c: str | Column) -> Column:
 def coerce_double(c: str | Column) -> Column:
     """Trimmed plain decimal text as DOUBLE; junk, NULL, NaN and infinities become NULL."""
     t = trim_blanks(_col(c))
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def coerce_long(c: str | Column) -> Column:
     """Trimmed plain decimal text with an integral value as BIGINT (``2.0`` is 2, ``2.5`` is NULL).
 
-    The integrality test runs on the double value; the integer itself comes from an exact decimal
-    reading so that large integers keep every digit. Values outside the BIGINT range are NULL.
+    Both the double value and an exact decimal reading must be integral: the decimal keeps every
+    digit of a large number, the double sees digits far behind the point. Values outside the BIGINT
+    range are NULL.
     """
     t = trim_blanks(_col(c))
     d = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
-    exact = t.try_cast("decimal(38,9)").try_cast("bigint")
-    return F.when(t.rlike(SHORT_INTEGER), t.try_cast("bigint")).when(d == F.floor(d), exact)
+    exact = t.try_cast("decimal(38,9)")
+    integral = (d == F.floor(d)) & (exact == F.floor(exact))
+    return F.when(t.rlike(SHORT_INTEGER), t.try_cast("bigint")).when(integral, exact.try_cast("bigint"))
