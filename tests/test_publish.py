@@ -95,6 +95,9 @@ def test_publish_tries_every_table_then_fails(spark, folder_001):
     run = fresh("run-")
     publish.stage_weather(spark, feeds, f"{run}/weather")
     build = publish.star_build(spark, feeds, f"{run}/weather", f"{run}/star")
+    location = f"{fresh('tables-')}/broken_db"
+    publish.star_publish(spark, build, "broken_db", location)
+    files = {t: sorted(spark.table(f"broken_db.{t}").inputFiles()) for t in publish.LOAD_ORDER}
     broken = publish.StarBuild(build.folder)
     original = publish.STAR_SCHEMAS["dim_channel"]
     # A declared schema that disagrees with the staged header makes that one load fail.
@@ -103,13 +106,18 @@ def test_publish_tries_every_table_then_fails(spark, folder_001):
     )
     try:
         with pytest.raises(publish.PublishError) as err:
-            publish.star_publish(spark, broken, "broken_db", f"{fresh('tables-')}/broken_db")
+            publish.star_publish(spark, broken, "broken_db", location)
     finally:
         publish.STAR_SCHEMAS["dim_channel"] = original
     statuses = err.value.statuses
     assert [t for t, _, _ in statuses] == list(publish.LOAD_ORDER)
     assert [s for t, _, s in statuses if t == "dim_channel"] == ["failed"]
     assert all(s == "loaded" for t, _, s in statuses if t != "dim_channel")
+    assert list(err.value.reasons) == ["dim_channel"] and "dim_channel: " in str(err.value)
+    published = publish.published_star(spark, "broken_db").tables()
+    for table, before in files.items():
+        assert sorted(spark.table(f"broken_db.{table}").inputFiles()) == before
+        assert sorted(published[table].inputFiles()) == before
 
 
 def test_report_suite_keeps_reports_and_previews(spark, folder_001):

@@ -8,8 +8,9 @@ The refresh runs in three steps, each reading what the previous one wrote:
    The dimensions are written first and read back before the fact is keyed against them, which
    cuts the lineage (a lost executor recomputes from files, not from the raw feeds) and
    guarantees that the fact carries exactly the staged ids;
-3. ``star_publish`` loads each staged folder with its declared schema and swaps it in as a new
-   version of the table, so readers never see a half-written table.
+3. ``star_publish`` loads each staged folder with its declared schema into a new version of its
+   table and counts its rows. Only if all six are there do the tables switch to them, and one record,
+   written last, names the six versions that belong together.
 
 Every run stages into a new folder, so a table is never overwritten while it is being read, and
 a rerun after a stop at any point simply starts again from the raw feeds.
@@ -53,8 +54,10 @@ from turnstile.sources.sinks import (
     clustered,
     csv_sink,
     partitioned_write,
+    point_table,
     swap_in_table,
     typed_load,
+    write_version,
 )
 
 
@@ -112,6 +115,8 @@ STAR_SCHEMAS: dict[str, StructType] = {
 }
 LOAD_ORDER = tuple(STAR_SCHEMAS)
 FACT_CLUSTER_COLUMNS = ("event_date", "venue_id", "channel_id")
+# Table that names the folders of the six tables published last.
+RELEASE_TABLE = "star_release"
 
 
 def run_concurrently(tasks, max_workers: int = 4) -> None:
@@ -126,12 +131,15 @@ class NoWeatherError(RuntimeError):
 
 
 class PublishError(RuntimeError):
-    """At least one star table failed to load; ``statuses`` holds every table's outcome."""
+    """At least one star table failed to load, so none was replaced.
 
-    def __init__(self, statuses: list[tuple[str, int | None, str]]):
-        failed = [t for t, _, s in statuses if s != "loaded"]
-        super().__init__(f"tables failed to load: {', '.join(failed)}")
-        self.statuses = statuses
+    ``statuses`` holds every table's outcome and ``reasons`` the error of each that failed.
+    """
+
+    def __init__(self, statuses: list[tuple[str, int | None, str]], reasons: dict[str, Exception]):
+        told = "; ".join(f"{table}: {str(error)[:500]}" for table, error in reasons.items())
+        super().__init__(f"tables failed to load: {told}")
+        self.statuses, self.reasons = statuses, reasons
 
 
 def stage_weather(
@@ -143,13 +151,14 @@ def stage_weather(
 ) -> DataFrame:
     """Stage the listed stations' observations at ``path``; return the station coverage report.
 
-    Raises :class:`NoWeatherError`, writing nothing, when every listed station is empty.
+    The report is kept beside the staged rows, in ``<path>_coverage``. Raises
+    :class:`NoWeatherError`, staging no rows, when every listed station is empty.
     """
     obs = read_weather_obs(spark, feeds.weather_obs)
     stations = read_stations(spark, feeds.stations)
-    coverage = station_coverage(obs, stations, start, end).cache()
+    station_coverage(obs, stations, start, end).write.mode("overwrite").parquet(f"{path}_coverage")
+    coverage = spark.read.parquet(f"{path}_coverage")
     if coverage.where(F.col("obs_rows") > 0).isEmpty():
-        coverage.unpersist()
         raise NoWeatherError("no listed weather station has observations in the fetch window")
     csv_sink(weather_fetch(obs, stations, start, end), path)
     return coverage
@@ -267,22 +276,28 @@ def star_publish(
     """Replace the six tables of ``database`` with the staged build; confirm each by reading back.
 
     Every table is tried, in load order, and gets ``(table_name, row_count, status)``. If any
-    failed, :class:`PublishError` is raised after the others were loaded.
+    failed, :class:`PublishError` is raised and all six tables stay as they were.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     statuses: list[tuple[str, int | None, str]] = []
+    versions: dict[str, str] = {}
+    reasons: dict[str, Exception] = {}
     for name in LOAD_ORDER:
-        qualified = f"{database}.{name}"
         try:
             df = build.load(spark, name)
             if name == "fact_ticket_sales":
                 df = clustered(df, FACT_CLUSTER_COLUMNS, partitions)
-            swap_in_table(df, qualified, f"{location}/{name}")
-            statuses.append((name, spark.table(qualified).count(), "loaded"))
-        except Exception:
+            versions[name] = write_version(df, f"{location}/{name}")
+            statuses.append((name, spark.read.parquet(versions[name]).count(), "loaded"))
+        except Exception as error:
+            reasons[name] = error
             statuses.append((name, None, "failed"))
-    if any(s != "loaded" for _, _, s in statuses):
-        raise PublishError(statuses)
+    if reasons:
+        raise PublishError(statuses, reasons) from next(iter(reasons.values()))
+    for name, version in versions.items():
+        point_table(spark, f"{database}.{name}", version)
+    release = spark.createDataFrame(list(versions.items()), "table_name string, folder string")
+    swap_in_table(release.coalesce(1), f"{database}.{RELEASE_TABLE}", f"{location}/{RELEASE_TABLE}")
     return statuses
 
 
@@ -290,7 +305,9 @@ PUBLISH_STATUS_SCHEMA = "table_name string, row_count bigint, status string"
 
 
 def published_star(spark: SparkSession, database: str) -> star.Star:
-    return star.Star(**{name: spark.table(f"{database}.{name}") for name in LOAD_ORDER})
+    """The six tables published last, all from one build even while a new one is being published."""
+    folders = spark.table(f"{database}.{RELEASE_TABLE}").collect()
+    return star.Star(**{row.table_name: spark.read.parquet(row.folder) for row in folders})
 
 
 def star_refresh(

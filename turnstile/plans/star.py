@@ -10,7 +10,7 @@ Join plan of the fact, largest side first:
   resolved on those small tables first and reach the ticket lines as one broadcast lookup;
 * ``date_id`` is the date's ``yyyymmdd`` key, computed in place, because the date dimension is
   made from the same kept lines and therefore holds every fact date;
-* channels are few; adaptive execution broadcasts the dimension once its size is known;
+* channels are few and are broadcast after a check of their number;
 * the customer dimension grows with the data and is joined by a shuffle, with the few accounts
   that hold a large share of all lines salted over several tasks.
 """
@@ -60,7 +60,8 @@ DIM_WEATHER_COLUMNS = ("event_date", *CLEAN_MEASURES, "city", "weather_id")
 
 # Salt buckets for accounts that hold a large share of all ticket lines.
 DEFAULT_SALT_BUCKETS = 32
-# An account is hot when it holds at least 1/HOT_SHARE of all kept lines.
+# An account is hot when it holds at least 1/HOT_SHARE of all kept lines, or as many lines as one
+# shuffle partition should hold, if that is less.
 HOT_SHARE = 64
 
 
@@ -183,9 +184,10 @@ def fact_ticket_sales(
     """
     keys = bounded_broadcast(section_keys(sections, venues, weather))
     rows = tickets.join(keys, ["event_date", "section"], "left")
-    rows = rows.join(channels, "purchase_channel", "left")
+    rows = rows.join(bounded_broadcast(channels), "purchase_channel", "left")
     if customer_lines is not None:
-        hot = hot_keys(customer_lines, "acct_id", "lines", HOT_SHARE)
+        partitions = int(tickets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = hot_keys(customer_lines, "acct_id", "lines", max(HOT_SHARE, partitions))
         rows = salted_join(
             rows, customers, "acct_id", hot, ["src_file", "line_no"], salt_buckets, "left"
         )

@@ -108,9 +108,20 @@ def swap_in_table(df: DataFrame, name: str, root: str) -> str:
     way leaves the published table untouched. Earlier versions stay in place for their readers;
     removing them is a retention decision for the operator. Returns the new version's folder.
     """
-    spark = df.sparkSession
+    version = write_version(df, root)
+    point_table(df.sparkSession, name, version)
+    return version
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` to a new folder under ``root``; returns the folder."""
     version = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(version)
+    return version
+
+
+def point_table(spark: SparkSession, name: str, version: str) -> None:
+    """Let table ``name`` read the folder ``version``, creating the table if need be."""
     written = spark.read.parquet(version).schema
     if spark.catalog.tableExists(name) and spark.table(name).schema == written:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
@@ -118,7 +129,6 @@ def swap_in_table(df: DataFrame, name: str, root: str) -> str:
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=version, source="parquet")
-    return version
 
 
 def partitioned_write(
