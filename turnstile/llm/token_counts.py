@@ -134,8 +134,10 @@ def count_tokens(
     pending, parts, step = long.select("_text", "_value"), [], 0
     while True:
         path = f"{folder}/{step}"
-        _spliced(_chunk_counts(pending, content, chunk, overlap), chunk, overlap).write.parquet(path)
-        sums = spark.read.parquet(path).groupBy("_text").agg(
+        # Each chunk is spliced with the one before it; without a written copy all would be encoded twice.
+        _chunk_counts(pending, content, chunk, overlap).write.parquet(f"{path}/chunks")
+        _spliced(spark.read.parquet(f"{path}/chunks"), chunk, overlap).write.parquet(f"{path}/own")
+        sums = spark.read.parquet(f"{path}/own").groupBy("_text").agg(
             F.sum("_own").alias("n_tokens"), F.max(F.col("_own").isNull()).alias("_open")
         )
         parts.append(sums.where(~F.col("_open")).drop("_open"))
