@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,11 @@ SLICE_CHARS = 1 << 20
 
 # A blank that is surely followed by a word or a sign, not by more white space.
 _SAFE_BLANK = re.compile(r" (?=[!-~¡-¬®-ᙿ])")
+# Latin letters whose lower case is one letter, and signs other than the apostrophe after them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
+# Byte-level vocabularies write the bytes that don't print as the characters from 256 on.
+_SHOWN = {b: chr(256 + n) for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def read_tokenizer(path: str) -> str:
@@ -52,6 +58,10 @@ class WordEncoder:
     at blanks without changing its ids where the tokenizer itself always cuts there: if it drops
     white space, or if it is the usual byte-level one, whose words carry the blank before them.
     Other tokenizers, and texts that spell a special token, are encoded whole.
+
+    Most new words are Latin letters with a few signs behind. Normalising and splitting these costs
+    four times as much as merging them, and is known beforehand, so they go straight to the
+    tokenizer's merging step, if that gives the same ids for every such letter.
     """
 
     def __init__(self, content: str):
@@ -64,6 +74,36 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.lowers = self._encoded(["A"]) == self._encoded(["a"])
+        letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(0x250))))
+        probes = [*letters, *(a + "e" + b for a, b in zip(letters, letters[1:], strict=False)), "Stone...", "es$$$", "Under_", "a-"]
+        self.merges = (self.drops_blanks or self.keeps_blanks) and [self._merged(w) for w in probes] == self._encoded([self._plain(w) for w in probes])
+
+    def _plain(self, word: str) -> str:
+        """What a word that :meth:`_words` gives stands for in the text."""
+        return word if self.drops_blanks else word[1:] if word[:1] == "\n" else " " + word
+
+    def _encoded(self, plain: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+
+    def _merged(self, word: str) -> bytes | None:
+        """Ids of a plain word by the merging step alone; None for any other word."""
+        found = _PLAIN_WORD.fullmatch(word)
+        if not found:
+            return None
+        letters, signs = found.groups()
+        letters = letters.lower() if self.lowers else letters
+        known = self.recent.get(letters) or self.older.get(letters)
+        if known is None:
+            known = self._pieces(letters if self.drops_blanks else " " + letters)
+        self.recent[letters] = known
+        return known + self._pieces(signs) if signs else known
+
+    def _pieces(self, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_SHOWN))]
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
     def _words(self, text: str) -> list[str] | None:
         """The text in parts that can be encoded apart, or None."""
@@ -81,15 +121,15 @@ class WordEncoder:
         new = []
         for word in words:
             known = self.older.get(word)
+            if known is None and self.merges:
+                known = self._merged(word)
             if known is None:
                 new.append(word)
             else:
                 self.recent[word] = known
-        plain = new if self.drops_blanks else [w[1:] if w[:1] == "\n" else " " + w for w in new]
         for at in range(0, len(new), 1_000):
-            found = self.tokenizer.encode_batch_fast(plain[at : at + 1_000], add_special_tokens=False)
-            for word, got in zip(new[at : at + 1_000], found, strict=True):
-                self.recent[word] = np.array(got.ids, self.dtype).tobytes()
+            part = new[at : at + 1_000]
+            self.recent.update(zip(part, self._encoded([self._plain(w) for w in part]), strict=True))
 
     def ids(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian integers of ``dtype``; a null text has none."""
