@@ -289,3 +289,14 @@ def test_long_words_and_texts_are_whole():
     hashes = module.word_hashes(data)
     assert len(hashes) == len(words) and len(set(hashes.tolist())) == len({w.lower() for w in words})
     assert zlib.crc32(hashes.tobytes()) == zlib.crc32(module.word_hashes(data).tobytes())
+
+
+@pytest.mark.parametrize("path", [WORDS, BYTES])
+def test_words_have_the_ids_that_whole_texts_give(path):
+    from turnstile.llm.tokens import encoder, read_tokenizer
+
+    made, plain = encoder(read_tokenizer(path)), library(path)
+    texts = ["Stone, stone. STONE$$$ É́a İx Σας Straße, it's we'll.. a_b x$$$'s ŉ ſtone ÇA-VA 12a, b12", "a, ,a\n,a\t,a  ,a . .", "", ",", "Ünder..., ünder... Ünder"]
+    for text in [*texts, *reversed(texts)]:
+        assert np.frombuffer(made.ids(text), made.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert made.merges

@@ -97,12 +97,19 @@ class WordEncoder:
         letters = letters.lower() if self.lowers else letters
         known = self.recent.get(letters) or self.older.get(letters)
         if known is None:
-            known = self._pieces(letters if self.drops_blanks else " " + letters)
+            known = self._pieces(letters, "" if self.drops_blanks else _SHOWN[0x20])
         self.recent[letters] = known
-        return known + self._pieces(signs) if signs else known
-
-    def _pieces(self, word: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_SHOWN))]
+        if not signs:
+            return known
+        # The same mark as for a text's first word: there is no blank before it.
+        after = self.recent.get("\n" + signs)
+        if after is None:
+            after = self.recent["\n" + signs] = self._pieces(signs)
+        return known + after
+
+    def _pieces(self, word: str, before: str = "") -> bytes:
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(_SHOWN)
+        ids = [t.id for t in self.model.tokenize(before + shown)]
         return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
     def _words(self, text: str) -> list[str] | None:
