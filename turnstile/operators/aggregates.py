@@ -24,11 +24,12 @@ def event_totals(facts: DataFrame, event_keys: Sequence[str | Column]) -> DataFr
 
 
 def per_event_average(
-    events: DataFrame, group_cols: Sequence[str], *, with_price: bool = False
+    events: DataFrame, group_cols: Sequence[str], *, with_price: bool = False, with_events: bool = False
 ) -> DataFrame:
     """Event-weighted averages of the per-event totals: a mean of ratios, not a ratio of sums.
 
-    Ratios whose divisor is 0 are NULL and are skipped by the averages.
+    Ratios whose divisor is 0 are NULL and are skipped by the averages. ``with_events`` puts the
+    number of events before them.
     """
     measures = [
         round_half_away(F.avg("S")).alias("avg_total_sales_per_event"),
@@ -39,6 +40,8 @@ def per_event_average(
     if with_price:
         measures.append(round_half_away(F.avg(ratio("S", "T"))).alias("avg_ticket_price"))
     measures.append(F.sum("T").cast("bigint").alias("total_tickets_all_events"))
+    if with_events:
+        measures.insert(0, F.count(F.lit(1)).alias("events"))
     return events.groupBy(*group_cols).agg(*measures)
 
 

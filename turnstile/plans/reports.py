@@ -67,23 +67,8 @@ def sales_by_weekend(star: Star) -> DataFrame:
 def sales_by_month(star: Star) -> DataFrame:
     """Typical per-game sales for each calendar month of each season, with the game count."""
     events = event_totals(_with_date(star), ["event_date", "year", "month", "month_name"])
-    avgs = per_event_average(events, ["year", "month", "month_name"])
-    games = events.groupBy("year", "month", "month_name").agg(F.count(F.lit(1)).alias("events"))
-    return (
-        avgs.join(games, ["year", "month", "month_name"])
-        .select(
-            "year",
-            "month",
-            "month_name",
-            "events",
-            "avg_total_sales_per_event",
-            "avg_spend_per_customer",
-            "avg_tickets_sold_per_event",
-            "avg_tickets_sold_per_customer",
-            "total_tickets_all_events",
-        )
-        .orderBy("year", "month")
-    )
+    averages = per_event_average(events, ["year", "month", "month_name"], with_events=True)
+    return averages.orderBy("year", "month")
 
 
 def sales_by_temperature(star: Star, threshold: float = 0.0) -> DataFrame:
