@@ -232,6 +232,13 @@ def test_sources_reach_their_weights(spark, docs, rows):
     assert mixing.mix(docs.limit(0), weights).count() == 0
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(9_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("a").alias("source"))
+    unnamed = mixing.mix(docs, mixing.tempered_weights(docs, 0.5)).where("doc_id is null")
+    assert abs(unnamed.count() / 3_000 - 1) < 0.1
+    assert abs(unnamed.select("text").distinct().count() / 3_000 - (1 - np.exp(-1))) < 0.05
+
+
 def test_poisson_steps_of_a_large_mean():
     steps = mixing.poisson_steps(2000.0)
     assert abs(steps[2000] - 0.5) < 0.02 and abs(steps[-1] - 1) < 1e-9 and mixing.poisson_steps(0.0) == [1.0]

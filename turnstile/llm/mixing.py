@@ -2,8 +2,9 @@
 
 Each document is repeated as often as a Poisson variable says whose mean is its source's target rate:
 the share that the source should have over the share that it has. The variable is the inverse of the
-Poisson distribution at a number hashed from the document's id, so a rerun or a recomputed task draws
-the same copies, and no task needs to know of any other document.
+Poisson distribution at a number hashed from the document's id and text, so a rerun or a recomputed
+task draws the same copies, and no task needs to know of any other document. The text tells documents
+without an id apart.
 """
 
 from __future__ import annotations
@@ -56,23 +57,25 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, source_col: str = "sou
     return rated.mapInArrow(steps, extended(rated, "steps array<double>"))
 
 
-def mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", size: float = 1.0, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", size: float = 1.0, seed: int = 0, text_col: str = "text") -> DataFrame:
     """``docs`` repeated to the target ``weights`` and shuffled as a whole, with ``copy`` (from 1).
 
     ``weights`` has one row for each source: ``source_col`` and ``weight``; a null source is a source
-    too. Rows of equal id are drawn alike. The order of the result's partitions and rows is random but
-    reproducible. An existing column ``copy`` is replaced.
+    too. Only rows that are equal in id and text are drawn alike; a table without ``text_col`` is drawn by
+    id alone. The order of the result's partitions and rows is random but reproducible. An existing column
+    ``copy`` is replaced.
     """
     docs = docs.drop("copy")
     rates = repetition_rates(docs, weights, source_col, size).select(F.col(source_col).alias("_source"), "steps")
-    number = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / F.lit(float(1 << 53))
+    known_by = [F.col(c) for c in (id_col, text_col) if c == id_col or c in docs.columns]
+    number = F.shiftrightunsigned(F.xxhash64(*known_by, F.lit(seed)), 11) / F.lit(float(1 << 53))
     drawn = docs.join(bounded_broadcast(rates), F.col(source_col).eqNullSafe(F.col("_source")))
     drawn = drawn.withColumn("_u", number).withColumn("_copies", F.size(F.filter("steps", lambda p: p <= F.col("_u"))))
     copies = drawn.where("_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     # Dealt out and sorted by two independent hashes: a random order without a global sort.
     return (
-        copies.withColumn("_task", F.xxhash64(F.col(id_col), "copy", F.lit(seed + 1)))
-        .withColumn("_place", F.xxhash64(F.col(id_col), "copy", F.lit(seed + 2)))
+        copies.withColumn("_task", F.xxhash64(*known_by, "copy", F.lit(seed + 1)))
+        .withColumn("_place", F.xxhash64(*known_by, "copy", F.lit(seed + 2)))
         .repartition("_task")
         .sortWithinPartitions("_place")
         .select(*docs.columns, "copy")
