@@ -252,6 +252,25 @@ def test_license_notices(docs, rows, spark):
     assert all(not r.licenses for r in licenses.find_licenses(docs).collect())
 
 
+def found_names(text):
+    made = licenses.Templates(licenses.known_templates(), licenses.THRESHOLD)
+    return [(h["license"], text[h["start"] :][: h["length"]]) for h in licenses.notices(text, made)]
+
+
+@pytest.mark.parametrize(
+    "name, text",
+    [
+        ("MIT", "The MIT License (MIT)"),
+        ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+        ("CC-BY-SA-4.0", "This book is under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("MPL-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"),
+        ("GPL-2.0", "# Lantern is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n#\n# Lantern is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty of\n# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU General Public License for more details."),
+    ],
+)
+def test_standard_wordings_name_their_license(name, text):
+    assert [n for n, _ in found_names(text)] == [name]
+
+
 def test_size_bounds_lose_no_license():
     rng, made = random.Random(2), licenses.Templates(licenses.NOTICES, 0.6)
     for _ in range(300):
