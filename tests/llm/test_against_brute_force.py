@@ -271,6 +271,24 @@ def test_standard_wordings_name_their_license(name, text):
     assert [n for n, _ in found_names(text)] == [name]
 
 
+def test_license_texts_are_found_whole_across_paragraphs():
+    """The story around the licence texts is made up, and so is the holder's name."""
+    texts = {name: given[-1] for name, given in licenses.known_templates().items() if len(given[-1]) > 1000}
+    assert {"MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC-BY-4.0", "CC0-1.0"} <= texts.keys()
+    for name, text in texts.items():
+        changed = text.replace("COPYRIGHT HOLDER", "LANTERN COMPANY").replace("\n", "\n\n")
+        found = found_names(f"The story ends here.\n\n{changed}\n\nAll names are invented.")
+        assert [n for n, _ in found] == [name] and len(found[0][1]) > 0.9 * len(changed.strip())
+
+
+def test_notice_inside_a_longer_line():
+    text = "The story ends here, and it was a good one. Released under the MIT License. All names are invented."
+    assert found_names(text) == [("MIT", "Released under the MIT License.")]
+    inside = "The story ends here and is " + text[44:74].lower() + " like all others, however long this line may become"
+    assert found_names(inside) == [("MIT", "released under the mit license")]
+    assert found_names("They read the MIT License on the train and fell asleep.") == []
+
+
 def test_size_bounds_lose_no_license():
     rng, made = random.Random(2), licenses.Templates(licenses.NOTICES, 0.6)
     for _ in range(300):

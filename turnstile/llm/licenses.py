@@ -1,7 +1,9 @@
 """Licence notices and licence texts in texts, by likeness to known ones.
 
 A passage and a template are compared by the Dice coefficient of their sets of word pairs: twice the
-shared pairs over the sum of both sizes. Passages are lines and paragraphs. A coefficient of at least t needs sizes within a factor of (2 - t) / t, and a text that
+shared pairs over the sum of both sizes. Passages are lines, sentences, paragraphs and all runs of as
+many words as the template has, so a notice is found inside a longer line and a licence text across
+paragraphs. A coefficient of at least t needs sizes within a factor of (2 - t) / t, and a text that
 shares less than the inverse of that factor of a template's pairs has no passage like it, so most texts
 are compared with no template.
 """
@@ -10,9 +12,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from importlib.resources import files
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -82,8 +86,13 @@ HEADS = {
 }
 HEADS["AGPL-3.0"].append("GNU Affero General Public License Version 3, 19 November 2007")
 
+# A run of words inside a longer passage needs so many shared pairs: "the MIT License" alone is no notice.
+LEAST_PAIRS = 3
+
 _WORD = re.compile(r"[a-z0-9]+")
 _PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
+# Lines without a word after a sentence belong to no other.
+_SENTENCE = re.compile(r"(?<=[.!?])\s+(?:\W*\n)?|\n[ \t\r]*\n\s*")
 
 
 def known_templates() -> dict[str, list[str]]:
@@ -138,6 +147,35 @@ class Templates:
                 found = key[0], dice
         return found
 
+    def runs(self, key: tuple[str, int], pairs: list[tuple[str, str]], places: Mapping[tuple[str, str], list[int]]) -> Iterator[tuple[int, int, float]]:
+        """Runs of the template's length that reach the threshold: first pair, end and coefficient.
+
+        ``places`` has the places of all known pairs in ``pairs``. A run begins with a shared pair.
+        """
+        other, length = self.pairs[key], self.lengths[key]
+        hits = np.array(sorted(i for p in other & places.keys() for i in places[p]), np.int64)
+        inside = np.searchsorted(hits, hits + length) - np.arange(len(hits))
+        held: Counter = Counter()
+        low = high = shared = 0
+        for start in hits[inside >= self.least[key]].tolist():
+            if start >= high:
+                held.clear()
+                low = high = start
+                shared = 0
+            for pair in pairs[high : start + length]:
+                held[pair] += 1
+                shared += held[pair] == 1 and pair in other
+            high = max(high, min(start + length, len(pairs)))
+            for pair in pairs[low:start]:
+                held[pair] -= 1
+                if not held[pair]:
+                    del held[pair]
+                    shared -= pair in other
+            low = start
+            dice = 2 * shared / (len(held) + len(other))
+            if dice >= self.threshold and shared >= min(LEAST_PAIRS, len(other)):
+                yield start, high, dice
+
 
 def _parts(text: str, gap: re.Pattern) -> Iterator[tuple[int, str]]:
     """(start, part) of what a pattern parts."""
@@ -149,12 +187,13 @@ def _parts(text: str, gap: re.Pattern) -> Iterator[tuple[int, str]]:
 
 
 def passages(text: str) -> Iterator[tuple[int, str]]:
-    """(start, passage) of each line, of each paragraph of several lines."""
+    """(start, passage) of each line, of each paragraph of several lines, and of each sentence."""
     start = 0
     for line in text.split("\n"):
         yield start, line
         start += len(line) + 1
     yield from (p for p in _parts(text, _PARAGRAPH) if "\n" in p[1])
+    yield from _parts(text, _SENTENCE)
 
 
 def _apart(hits: list[dict]) -> list[dict]:
@@ -180,6 +219,15 @@ def notices(text: str, templates: Templates) -> list[dict]:
     for start, passage in passages(text):
         if best := templates.best(passage, near):
             hits.append({"license": best[0], "start": start, "length": len(passage), "dice": best[1]})
+    spans = [m.span() for m in _WORD.finditer(folded)]
+    pairs = list(zip(words, words[1:], strict=False))
+    places: dict[tuple[str, str], list[int]] = {}
+    for i, pair in enumerate(pairs):
+        if pair in templates.known:
+            places.setdefault(pair, []).append(i)
+    for key in near:
+        found = [{"license": key[0], "start": spans[a][0], "length": spans[b][1] - spans[a][0], "dice": dice} for a, b, dice in templates.runs(key, pairs, places)]
+        hits += _apart(found)
     return _apart(hits)
 
 
