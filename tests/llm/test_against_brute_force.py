@@ -195,6 +195,22 @@ def test_near_duplicates_are_all_found(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_large_family_is_led_block_by_block(spark, monkeypatch):
+    rng, plain = random.Random(6), near_duplicates._leader_pairs
+    base = prose(rng, 200).split(" ")
+    texts = [" ".join(base), *(" ".join([*base[:at], f"changed{i}", *base[at + 1 :]]) for i in range(300) for at in [rng.randrange(200)])]
+
+    def bounded(rows, threshold):
+        assert len(rows) <= 100
+        return plain(rows, threshold)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 50)
+    monkeypatch.setattr(near_duplicates, "_leader_pairs", bounded)
+    docs = spark.createDataFrame([*enumerate(texts), (900, prose(rng, 200))], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {**dict.fromkeys(range(301), 0), 900: 900}
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((3000, 16))

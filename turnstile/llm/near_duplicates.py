@@ -11,13 +11,15 @@ bounds the overlap from above. Pairs that pass are decided by intersecting the s
 
 A large family of near copies must not be compared pair by pair. A first pass therefore proposes for
 each set only the most similar leader of its tile, where the sets that share tiles with the most others
-lead: the text that a family was copied from does. The links found that way make groups. A second pass compares all sets of a tile that are still in different groups, so no group is missed.
+lead: the text that a family was copied from does. A tile that is too large for one task is cut into
+blocks, and the leaders of its blocks meet in further rounds until one block holds them. The links found that way make groups. A second pass compares all sets of a tile that are still in different groups, so no group is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from turnstile.session import run_folder
 THRESHOLD_PERCENT = 75
 KEYS = 40
 KEY_ROWS = 3
-# Sets that are compared with each other at once; a larger tile is cut into pairs of blocks.
+# Sets that are compared with each other at once; a larger tile is cut into blocks.
 BLOCK_SETS = 20_000
 HOT_TASKS = 32
 
@@ -149,15 +151,16 @@ def _open_pairs(rows: list[tuple], threshold: int):
             yield rows[i][0], rows[j][0]
 
 
-def _pairs(tiles: DataFrame, propose, threshold: int) -> DataFrame:
-    """Distinct pairs ``a`` and ``b`` that ``propose`` finds in each tile."""
+def _proposed(tiles: DataFrame, propose, threshold: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` that ``propose`` finds in each tile, as it gives them, with their ``tile``."""
 
     def run(batches):
         tile = None
 
         def found():
-            pairs = sorted({(max(p), min(p)) for p in propose(tile.rows, threshold)}) if len(tile.rows) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], ["a", "b"])
+            pairs = sorted(set(propose(tile.rows, threshold))) if len(tile.rows) > 1 else []
+            columns = [pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)]
+            return pa.RecordBatch.from_arrays([pa.array([tile.key] * len(pairs), pa.int64()), *columns], ["tile", "a", "b"])
 
         for batch in batches:
             for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -169,7 +172,32 @@ def _pairs(tiles: DataFrame, propose, threshold: int) -> DataFrame:
         if tile:
             yield found()
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a binary, b binary").distinct()
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "tile bigint, a binary, b binary")
+
+
+def _distinct_pairs(proposed: DataFrame) -> DataFrame:
+    return proposed.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _leader_rounds(rest: DataFrame, kept: Callable[[DataFrame, str], DataFrame], threshold: int) -> DataFrame:
+    """Sets with their leaders in tiles of more than ``BLOCK_SETS`` sets, ``_n`` being their number.
+
+    Each round deals the sets of a tile into blocks; those that lead others there go on to the next.
+    They are half of the sets at most, so that the last ones soon share a block.
+    """
+    found, turn = None, 0
+    while not rest.isEmpty():
+        block = F.pmod(F.xxhash64("digest", F.lit(turn)), F.ceil(F.col("_n") / BLOCK_SETS))
+        dealt = rest.withColumn("_place", F.xxhash64("tile", block))
+        led = dealt.select(F.col("_place").alias("tile"), "digest", "n_shingles", "bitmap", "visitor", "mates")
+        led = kept(_proposed(led, _leader_pairs, threshold), f"led-{turn}")
+        found = led if found is None else found.unionByName(led)
+        leaders = led.select(F.col("tile").alias("_place"), F.col("b").alias("digest")).distinct()
+        met = dealt.where((F.col("_n") > BLOCK_SETS) & (F.col("visitor") == 0)).join(leaders, ["_place", "digest"]).drop("_place", "_n")
+        met = kept(met, f"leaders-{turn}")
+        rest = met.join(met.groupBy("tile").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "tile")
+        turn += 1
+    return found
 
 
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str, threshold: int) -> DataFrame:
@@ -226,9 +254,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = postings.groupBy("tile").agg(F.count(F.lit(1)).alias("_n"), F.min("visitor").alias("_v")).where("_n > 1 and _v = 0").select("tile", "_n")
     shared = kept(postings.join(shared, "tile"), "shared-tiles")
     mates = shared.groupBy("digest").agg(F.sum("_n").alias("mates")).join(sets.select("digest", "bitmap"), "digest")
-    postings = shared.join(mates, "digest").select("tile", "digest", "n_shingles", "bitmap", "visitor", "mates")
+    columns = ["tile", "digest", "n_shingles", "bitmap", "visitor", "mates"]
 
-    pairs = kept(_pairs(postings, _leader_pairs, threshold), "leader-pairs")
+    led = _proposed(shared.where(F.col("_n") <= BLOCK_SETS).join(mates, "digest").select(*columns), _leader_pairs, threshold)
+    large = shared.where(F.col("_n") > BLOCK_SETS)
+    if not large.isEmpty():
+        led = led.unionByName(_leader_rounds(kept(large.join(mates, "digest").select(*columns, "_n"), "large-tiles"), kept, threshold))
+    pairs = kept(_distinct_pairs(led), "leader-pairs")
     links = kept(_links(pairs, sets, docs, id_col, text_col, threshold), "leader-links")
     groups = components(links)
 
@@ -239,7 +271,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cut = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     place = F.xxhash64("tile", F.least("_block", "_other"), F.greatest("_block", "_other"))
     cut = cut.join(sets.select("digest", "bitmap", "keys"), "digest").select(place.alias("tile"), "digest", "n_shingles", "bitmap", "visitor", "_group", "_block", (F.col("_block") != F.col("_other")).alias("_apart"), "keys", "key")
-    more = kept(_pairs(cut, _open_pairs, threshold).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+    more = kept(_distinct_pairs(_proposed(cut, _open_pairs, threshold)).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
     if not more.isEmpty():
         links = links.unionByName(_links(more, sets, docs, id_col, text_col, threshold))
         groups = components(kept(links, "links"))
