@@ -340,6 +340,19 @@ def test_toxicity_on_held_out_texts(spark, docs):
     assert toxicity.score(docs, toxicity.train(docs, known.limit(0)), out_col="score").count() == docs.count()
 
 
+def test_toxicity_tells_letters_of_other_scripts_apart():
+    """The labelled texts are made up; one Russian word stands for an insult, the other means hand."""
+    rng = random.Random(9)
+    texts = [f"{prose(rng, 20)} {word} {prose(rng, 20)}" for word in ["сука", "рука"] * 150]
+    model = toxicity.fit(texts, [1, 0] * 150)
+
+    def margin(word):
+        letters, starts, _ = toxicity.fragments(np.frombuffer(word.encode(), np.uint8))
+        return model.margin(letters, starts)[0]
+
+    assert margin("сука") > 0 > margin("рука") and margin("СУКА") == margin("сука")
+
+
 def test_long_words_and_texts_are_whole():
     from turnstile.llm import shingles as module
 

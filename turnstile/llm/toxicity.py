@@ -12,6 +12,9 @@ negative through theirs. A linear SVM is fitted on the kernel against a few hund
 fragments (the Nystrom features). Because the kernel is a dot product over subsequences, the fitted
 model folds into one weight for each subsequence, so scoring needs no landmark and costs a fixed
 number of table look-ups for each letter, whatever the text's length.
+
+Letters of other scripts have codes made from the whole character, and their subsequences have a half of
+the weights to themselves.
 """
 
 from __future__ import annotations
@@ -38,7 +41,9 @@ _EDGE = 31
 _PATTERNS = [
     ((0, *rest), DECAY ** (rest[-1] - 3)) for rest in combinations(range(1, 6), 3)
 ]
-_SIZE = 1 << 20
+# Subsequences of Latin letters only; as many more numbers are hashed from all others.
+_LATIN = 1 << 20
+_SIZE = 2 * _LATIN
 
 
 def _letter_codes() -> np.ndarray:
@@ -61,6 +66,27 @@ def _letter_codes() -> np.ndarray:
 
 
 _CODES = _letter_codes()
+# Lower case of the characters that UTF-8 writes with two bytes, such as Greek and Cyrillic letters.
+_LOWER = np.array([ord(chr(i).lower()[0]) for i in range(0x800)])
+
+
+def _other_scripts(data: np.ndarray, codes: np.ndarray) -> None:
+    """Give each character from Greek on one code, from 32 to 254, at its first byte.
+
+    Characters that begin with the byte E2 are signs, not letters, and stay as they are.
+    """
+    at = np.flatnonzero((data >= 0xCD) & (data != 0xE2))
+    lead = data[at].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    point = lead & (0x7F >> size)
+    for k in (1, 2, 3):
+        more = size > k
+        point[more] = point[more] << 6 | data[at[more] + k] & 0x3F
+        codes[at[more] + k] = 0
+    point[size == 2] = _LOWER[point[size == 2]]
+    codes[at] = 32 + point % 223
+
+
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -72,6 +98,8 @@ def fragments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     between blanks are joined to one fragment; anything that is not a letter is skipped.
     """
     codes = _CODES[data]
+    if len(data) and data.max() >= 0xCD:
+        _other_scripts(data, codes)
     blank = _BLANK[data]
     solid = np.flatnonzero((codes > 0) & ~blank)
     if not len(solid):
@@ -93,11 +121,17 @@ def _keys(letters: np.ndarray, starts: np.ndarray):
     ends = np.r_[starts[1:], n - 1]
     room = np.repeat(ends, np.diff(np.r_[starts, n])) - np.arange(n)
     padded = np.r_[letters, np.zeros(8, np.int32)]
+    others = n and letters.max() >= 32
     for offsets, weight in _PATTERNS:
         key = padded[:n].copy()
         for step in offsets[1:]:
             key <<= 5
             key |= padded[step : step + n]
+        if others:
+            parts = [padded[step : step + n].astype(np.uint64) for step in offsets]
+            whole = parts[0] << np.uint64(24) | parts[1] << np.uint64(16) | parts[2] << np.uint64(8) | parts[3]
+            hashed = (whole * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32)
+            key = np.where(np.maximum.reduce(parts) >= 32, _LATIN + hashed, key)
         yield key, room >= offsets[-1], weight
 
 
