@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import exact_dedup, licenses, mixing, near_duplicates, neighbours, packing, sharding, token_counts, token_files, toxicity
+from turnstile.llm import caps, exact_dedup, licenses, mixing, near_duplicates, neighbours, packing, sharding, token_counts, token_files, toxicity
 from turnstile.llm.tokens import vocabulary_path
 from turnstile.session import run_folder
 
@@ -88,3 +88,8 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of identical texts that it belongs to."""
     found = exact_dedup.duplicate_groups(_table(spark, folder, "documents"))
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that point in nearly the same direction."""
+    return caps.near_copies(_table(spark, folder, "embeddings"))
