@@ -10,6 +10,7 @@ brings all to the same length; then the largest inner product is the smallest di
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +20,20 @@ from pyspark.sql import functions as F
 
 from turnstile.session import run_folder
 
-TABLES = 2
-PROJECTIONS = 5
+TABLES = 3
+PROJECTIONS = 8
 # Cells on either side of the middle; outer ones reach to infinity.
-OUTER = 2
+OUTER = 1
+# Width of a cell in standard deviations of the projections.
+WIDTH = 1.2
 SAMPLE_VECTORS = 8_192
 SAMPLE_QUERIES = 256
-RECALL = 0.96
-# Vectors of a bucket that one task compares at once; queries visit every block of a larger bucket.
-BLOCK_VECTORS = 1 << 16
+RECALL = 0.94
+# Vectors that one task compares at once: those of neighbouring buckets, or a part of a larger bucket.
+BLOCK_VECTORS = 1 << 14
+# Queries that a block meets at once, and copies of queries that are made at once.
+BATCH_QUERIES = 128
+BATCH_COPIES = 4_096
 
 
 def _normal(z: np.ndarray) -> np.ndarray:
@@ -50,10 +56,14 @@ class Hashing:
     @staticmethod
     def of(sample: np.ndarray, norm: float, likeness: float, seed: int) -> Hashing:
         rng = np.random.default_rng(seed)
-        directions = rng.standard_normal((TABLES, PROJECTIONS, sample.shape[1] + 1))
+        directions = rng.standard_normal((TABLES * PROJECTIONS, sample.shape[1] + 1))
+        if len(directions) <= sample.shape[1]:
+            # Directions at right angles tell more together.
+            directions = np.linalg.qr(directions.T)[0].T * np.sqrt(sample.shape[1] + 1)
+        directions = directions.reshape(TABLES, PROJECTIONS, -1)
         spread = (_lifted(sample, norm) @ directions.reshape(-1, sample.shape[1] + 1).T).std(axis=0).reshape(TABLES, PROJECTIONS) + 1e-12
-        width = 1.5 * spread
-        return Hashing(directions, rng.random((TABLES, PROJECTIONS)) * width, width, spread, norm, likeness)
+        width = WIDTH * spread
+        return Hashing(directions, width / 2, width, spread, norm, likeness)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket of each vector in each table."""
@@ -105,7 +115,7 @@ def fit_hashing(sample: np.ndarray, norm: float, k: int, recall: float = RECALL,
     likeness = float(np.clip(np.median(found / np.linalg.norm(queries, axis=1, keepdims=True)) / norm, 0.05, 0.95))
     hashing = Hashing.of(sample, norm, likeness, seed)
     own = hashing.buckets(sample)
-    for share in np.arange(0.05, 1.0, 0.05):
+    for share in np.arange(0.02, 1.0, 0.02):
         hashing.share = float(share)
         hit = np.zeros(near.shape, bool)
         for t in range(TABLES):
@@ -139,34 +149,60 @@ def _matrix(column, dimensions: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, dimensions)
 
 
-def _best(queries: list, vectors: list, k: int, dimensions: int) -> pa.RecordBatch | None:
-    """The ``k`` best vectors of a block for each query: by inner product, then by id."""
-    ids = np.array([i for i, _ in vectors])
-    x = np.frombuffer(b"".join(v for _, v in vectors), np.float64).reshape(-1, dimensions)
-    order = np.argsort(ids, kind="stable")
-    ids, x = ids[order], x[order]
-    asked = np.array([i for i, _ in queries])
-    q = np.frombuffer(b"".join(v for _, v in queries), np.float64).reshape(-1, dimensions)
+def _best(asked: np.ndarray, q: np.ndarray, wanted: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> pa.RecordBatch:
+    """The ``k`` best of a block's vectors for each query: by inner product, then by id.
+
+    ``wanted`` tells which vectors lie in buckets that a query visits.
+    """
+    scores = np.where(wanted & (ids != asked[:, None]), q @ x.T, -np.inf)
+    n = min(k, len(x))
+    floor = -np.partition(-scores, n - 1, axis=1)[:, n - 1]
     out: tuple[list, list, list] = ([], [], [])
-    for at in range(0, len(q), 256):
-        scores = q[at : at + 256] @ x.T
-        scores[ids[None, :] == asked[at : at + 256, None]] = -np.inf
-        n = min(k, len(x))
-        floor = -np.partition(-scores, n - 1, axis=1)[:, n - 1]
-        for row, least in enumerate(floor):
-            # All that reach the last place, so that ties go to the smaller id.
-            hit = np.flatnonzero((scores[row] >= least) & np.isfinite(scores[row]))
-            hit = hit[np.argsort(-scores[row, hit], kind="stable")[:k]]
-            out[0].append(np.full(len(hit), asked[at + row]))
-            out[1].append(ids[hit])
-            out[2].append(scores[row, hit])
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["query_id", "id", "score"])
+    for row, least in enumerate(floor):
+        # All that reach the last place, or miss it by rounding, so that ties go to the smaller id.
+        hit = np.flatnonzero((scores[row] >= least - 1e-12 * abs(least)) & np.isfinite(scores[row])) if np.isfinite(least) else np.flatnonzero(np.isfinite(scores[row]))
+        exact = (x[hit] * q[row]).sum(axis=1)
+        order = np.lexsort((ids[hit], -exact))[:k]
+        out[0].append(np.full(len(order), asked[row]))
+        out[1].append(ids[hit[order]])
+        out[2].append(exact[order])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["query_id", "id", "score"])
+
+
+@dataclass
+class Blocks:
+    """The buckets of one table in blocks of bounded size: ``first`` block of each, and in how many it is."""
+
+    names: np.ndarray
+    sizes: np.ndarray
+    first: np.ndarray
+    parts: np.ndarray
+
+    @staticmethod
+    def of(names: np.ndarray, sizes: np.ndarray) -> Blocks:
+        first, parts, at, room = [], [], -1, 0
+        for size in sizes:
+            if size > room:
+                at, room = at + 1, BLOCK_VECTORS
+            parts.append(max(1, -(-int(size) // BLOCK_VECTORS)))
+            first.append(at)
+            at, room = at + parts[-1] - 1, room - size if parts[-1] == 1 else 0
+        return Blocks(names, sizes, np.array(first, np.int64), np.array(parts, np.int64))
+
+    def visits(self, visited: np.ndarray):
+        """Query, block and flags of the buckets that the query wants there, in batches of bounded size."""
+        for at in np.unique(self.first):
+            low, high = np.searchsorted(self.first, [at, at + 1])
+            row = np.flatnonzero(visited[:, low:high].any(axis=1))
+            flags = [f.tobytes() for f in visited[row, low:high]]
+            for part in range(self.parts[low]):
+                yield row, at + part, flags
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` (from 1), ``id_col``, ``score``.
 
-    ``queries`` holds rows of ``vectors`` or others, with the same columns; ids are integers. A vector
+    ``queries`` holds rows of ``vectors`` or others, with the same columns; ids are unique integers. A vector
     is no neighbour of the query of its own id. ``score`` is the inner product in double precision,
     and ties go to the smaller id. Vectors that are null, all zero, of another length than most, or
     have a null or non-finite component take no part, and neither do rows without an id. The index
@@ -198,62 +234,72 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         for batch in batches:
             found = sent.value.buckets(_matrix(batch.column("vector"), dimensions))
             for t in range(TABLES):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, t)), pa.array(found[t]), *batch.columns], ["table", "bucket", "id", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, t)), pa.array(found[t])], ["table", "bucket"])
 
-    index = known.mapInArrow(hashed, f"table bigint, bucket bigint, id {kind}, vector binary")
     # At most (2 * OUTER + 1) ** PROJECTIONS buckets in each table, whatever the number of vectors.
-    counted = index.groupBy("table", "bucket").count().collect()
-    sizes = []
+    counted = known.mapInArrow(hashed, "table bigint, bucket bigint").groupBy("table", "bucket").count().collect()
+    tables = []
     for t in range(TABLES):
         own = sorted((r.bucket, r["count"]) for r in counted if r.table == t)
-        sizes.append((np.array([b for b, _ in own]), np.array([n for _, n in own])))
-    buckets = spark.sparkContext.broadcast(sizes)
+        tables.append(Blocks.of(np.array([b for b, _ in own]), np.array([n for _, n in own])))
+    dealt_to = spark.sparkContext.broadcast(tables)
+    schema = f"table bigint, block bigint, place bigint, id {kind}, vector binary, wanted binary"
+    names = ["table", "block", "place", "id", "vector", "wanted"]
+
+    def held(batches):
+        """Each vector in its block of every table, with the place of its bucket there."""
+        for batch in batches:
+            found = sent.value.buckets(_matrix(batch.column("vector"), dimensions))
+            spread = np.array([zlib.crc32(str(i).encode()) for i in batch.column("id").to_pylist()], np.int64)
+            for t, blocks in enumerate(dealt_to.value):
+                bucket = np.searchsorted(blocks.names, found[t])
+                block = blocks.first[bucket] + spread % blocks.parts[bucket]
+                place = bucket - np.searchsorted(blocks.first, blocks.first[bucket])
+                columns = [np.full(len(block), t), block, place]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *batch.columns, pa.nulls(len(block), pa.binary())], names)
 
     def probed(batches):
+        """Each query once for every block in which it visits buckets."""
         for batch in batches:
-            for low in range(0, batch.num_rows, 512):
-                part = batch.slice(low, 512)
+            for low in range(0, batch.num_rows, BATCH_QUERIES):
+                part = batch.slice(low, BATCH_QUERIES)
                 q = _matrix(part.column("vector"), dimensions)
-                for t, (names, counts) in enumerate(buckets.value):
-                    row, place = np.nonzero(sent.value.probes(q, t, names, counts, 50 * k))
-                    # A bucket of several blocks is visited in each.
-                    blocks = -(-counts[place] // BLOCK_VECTORS)
-                    block = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-                    row, place = np.repeat(row, blocks), np.repeat(place, blocks)
-                    picked = part.take(pa.array(row))
-                    columns = [pa.array(np.full(len(row), t)), pa.array(names[place]), pa.array(block), *picked.columns]
-                    yield pa.RecordBatch.from_arrays(columns, ["table", "bucket", "block", "id", "vector"])
+                for t, blocks in enumerate(dealt_to.value):
+                    waiting, rows = [], 0
+                    for row, block, flags in blocks.visits(sent.value.probes(q, t, blocks.names, blocks.sizes, 50 * k)):
+                        fixed = [pa.array(np.full(len(row), c)) for c in (t, block, -1)]
+                        waiting.append(pa.RecordBatch.from_arrays([*fixed, *part.take(pa.array(row)).columns, pa.array(flags, pa.binary())], names))
+                        rows += len(row)
+                        if rows >= BATCH_COPIES:
+                            yield from waiting
+                            waiting, rows = [], 0
+                    yield from waiting
 
     def compared(batches):
-        place, members, waiting = None, [], []
-
-        def ready():
-            return members and waiting
-
+        at, members, block = None, [], None
         for batch in batches:
-            for table, bucket, block, asks, number, vector in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if place != (table, bucket, block):
-                    if ready():
-                        yield _best(waiting, members, k, dimensions)
-                    place, members, waiting = (table, bucket, block), [], []
-                (waiting if asks else members).append((number, vector))
-                if len(waiting) >= 4_096:
-                    if ready():
-                        yield _best(waiting, members, k, dimensions)
-                    waiting = []
-        if ready():
-            yield _best(waiting, members, k, dimensions)
-
-    large = {(t, int(b)): -(-int(n) // BLOCK_VECTORS) for t, (names, counts) in enumerate(sizes) for b, n in zip(names, counts, strict=True) if n > BLOCK_VECTORS}
-    blocks = F.lit(1)
-    for (t, b), n in large.items():
-        blocks = F.when((F.col("table") == t) & (F.col("bucket") == b), F.lit(n)).otherwise(blocks)
-    held = index.select("table", "bucket", F.pmod(F.xxhash64("id"), blocks).alias("block"), F.lit(0).alias("asks"), "id", "vector")
-    visits = asked.mapInArrow(probed, f"table bigint, bucket bigint, block bigint, id {kind}, vector binary")
-    both = held.unionByName(visits.withColumn("asks", F.lit(1)))
-    dealt = both.repartition("table", "bucket", "block").sortWithinPartitions("table", "bucket", "block", "asks")
+            table, number, place = (batch.column(c).to_numpy() for c in ("table", "block", "place"))
+            changes = np.flatnonzero((table[1:] != table[:-1]) | (number[1:] != number[:-1]) | ((place[1:] < 0) != (place[:-1] < 0))) + 1
+            for low, high in zip([0, *changes], [*changes, batch.num_rows], strict=True):
+                if low == high:
+                    continue
+                if at != (table[low], number[low]):
+                    at, members, block = (table[low], number[low]), [], None
+                if place[low] >= 0:
+                    members.append((place[low:high], batch.column("id").slice(low, high - low).to_numpy(), _matrix(batch.column("vector").slice(low, high - low), dimensions)))
+                    continue
+                if members:
+                    block, members = [np.concatenate(c) for c in zip(*members, strict=True)], []
+                for start in range(low, high if block else low, BATCH_QUERIES):
+                    some = batch.slice(start, min(BATCH_QUERIES, high - start))
+                    flags = np.frombuffer(b"".join(some.column("wanted").to_pylist()), bool).reshape(some.num_rows, -1)
+                    yield _best(some.column("id").to_numpy(), _matrix(some.column("vector"), dimensions), flags[:, block[0]], block[1], block[2], k)
+
+    both = known.mapInArrow(held, schema).unionByName(asked.mapInArrow(probed, schema))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = both.repartition(tasks, "table", "block").sortWithinPartitions("table", "block", F.when(F.col("place") < 0, 1).otherwise(0))
     found = dealt.mapInArrow(compared, f"query_id {kind}, id {kind}, score double")
-    # Both tables may find the same vector, with the same score but for the last digits.
+    # Several tables may find the same vector.
     merged = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
