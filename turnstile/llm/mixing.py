@@ -4,7 +4,7 @@ Each document is repeated as often as a Poisson variable says whose mean is its
 the share that the source should have over the share that it has. The variable is the inverse of the
 Poisson distribution at a number hashed from the document's id and text, so a rerun or a recomputed
 task draws the same copies, and no task needs to know of any other document. The text tells documents
-without an id apart.
+without an id apart, and rows that are equal in both are told apart by their place in the table.
 """
 
 from __future__ import annotations
@@ -61,22 +61,26 @@ def mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col:
     """``docs`` repeated to the target ``weights`` and shuffled as a whole, with ``copy`` (from 1).
 
     ``weights`` has one row for each source: ``source_col`` and ``weight``; a null source is a source
-    too. Only rows that are equal in id and text are drawn alike; a table without ``text_col`` is drawn by
-    id alone. The order of the result's partitions and rows is random but reproducible. An existing column
-    ``copy`` is replaced.
+    too. A table without ``text_col`` is drawn by id alone. The order of the result's partitions and rows
+    is random but reproducible; for rows that are equal in id and text, that holds while the table is
+    read in the same parts. An existing column ``copy`` is replaced.
     """
-    docs = docs.drop("copy")
-    rates = repetition_rates(docs, weights, source_col, size).select(F.col(source_col).alias("_source"), "steps")
-    known_by = [F.col(c) for c in (id_col, text_col) if c == id_col or c in docs.columns]
-    number = F.shiftrightunsigned(F.xxhash64(*known_by, F.lit(seed)), 11) / F.lit(float(1 << 53))
-    drawn = docs.join(bounded_broadcast(rates), F.col(source_col).eqNullSafe(F.col("_source")))
-    drawn = drawn.withColumn("_u", number).withColumn("_copies", F.size(F.filter("steps", lambda p: p <= F.col("_u"))))
-    copies = drawn.where("_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    columns = [c for c in docs.columns if c != "copy"]
+    known_by = [F.col(c) for c in (id_col, text_col) if c == id_col or c in columns]
+    # The row is kept whole, so that its columns can't clash with those made here.
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(source_col).alias("source"), F.xxhash64(*known_by).alias("key"), F.monotonically_increasing_id().alias("place"))
+    repeated = docs.groupBy(F.xxhash64(*known_by).alias("key")).count().where("count > 1").select("key", F.lit(True).alias("repeated"))
+    rows = rows.join(bounded_broadcast(repeated), "key", "left")
+    rows = rows.withColumn("key", F.when(F.col("repeated"), F.xxhash64("key", "place")).otherwise(F.col("key")))
+    rates = repetition_rates(docs, weights, source_col, size).select(F.col(source_col).alias("rated"), "steps")
+    drawn = rows.join(bounded_broadcast(rates), F.col("source").eqNullSafe(F.col("rated")))
+    number = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    drawn = drawn.withColumn("number", number).withColumn("copies", F.size(F.filter("steps", lambda p: p <= F.col("number"))))
+    copies = drawn.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     # Dealt out and sorted by two independent hashes: a random order without a global sort.
     return (
-        copies.withColumn("_task", F.xxhash64(*known_by, "copy", F.lit(seed + 1)))
-        .withColumn("_place", F.xxhash64(*known_by, "copy", F.lit(seed + 2)))
-        .repartition("_task")
-        .sortWithinPartitions("_place")
-        .select(*docs.columns, "copy")
+        copies.select("row", "copy", F.xxhash64("key", "copy", F.lit(seed + 1)).alias("task"), F.xxhash64("key", "copy", F.lit(seed + 2)).alias("order"))
+        .repartition("task")
+        .sortWithinPartitions("order")
+        .select("row.*", "copy")
     )
