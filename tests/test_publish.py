@@ -140,3 +140,43 @@ def test_year_partitions_hold_every_fact_row(spark, folder_001):
     assert back.exceptAll(fact).count() == 0
     one_year = spark.read.parquet(path).where("year = 2024")
     assert "PartitionFilters: [isnotnull(year" in one_year._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stop_at_any_step_leaves_all_names_on_one_build(spark, folder_001, monkeypatch):
+    feeds = FeedPaths.in_folder(folder_001)
+    run = fresh("run-")
+    publish.stage_weather(spark, feeds, f"{run}/weather")
+    build = publish.star_build(spark, feeds, f"{run}/weather", f"{run}/star")
+    location = f"{fresh('tables-')}/stopped_db"
+
+    def shown():
+        """The folders of builds that the six names read."""
+        seen = set()
+        for name in publish.LOAD_ORDER:
+            files = spark.table(f"stopped_db.{name}").select(F.input_file_name().alias("f")).distinct().collect()
+            seen |= {r.f.split("build=")[1].split("/")[0] for r in files}
+        return seen
+
+    publish.star_publish(spark, build, "stopped_db", location)
+    first = shown()
+    assert len(first) == 1
+    add_version, calls = publish._add_version, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 4:
+            raise KeyboardInterrupt
+        add_version(*args)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    for step, stop in (("_add_version", stopping), ("swap_in_table", stopped)):
+        with monkeypatch.context() as patch:
+            patch.setattr(publish, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                publish.star_publish(spark, build, "stopped_db", location)
+        assert shown() == first
+    publish.star_publish(spark, build, "stopped_db", location)
+    assert len(shown()) == 1
+    assert shown() != first

@@ -9,8 +9,9 @@ The refresh runs in three steps, each reading what the previous one wrote:
    cuts the lineage (a lost executor recomputes from files, not from the raw feeds) and
    guarantees that the fact carries exactly the staged ids;
 3. ``star_publish`` loads each staged folder with its declared schema into a new version of its
-   table and counts its rows. Only if all six are there do the tables switch to them, and one record,
-   written last, names the six versions that belong together.
+   table and counts its rows. The six table names are views over all versions that show the build
+   named in one record. Only if all six versions are there is that record switched, in one step, so
+   the six names never show two builds, wherever a publish stops.
 
 Every run stages into a new folder, so a table is never overwritten while it is being read, and
 a rerun after a stop at any point simply starts again from the raw feeds.
@@ -19,6 +20,7 @@ a rerun after a stop at any point simply starts again from the raw feeds.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -54,7 +56,6 @@ from turnstile.sources.sinks import (
     clustered,
     csv_sink,
     partitioned_write,
-    point_table,
     swap_in_table,
     typed_load,
     write_version,
@@ -115,7 +116,7 @@ STAR_SCHEMAS: dict[str, StructType] = {
 }
 LOAD_ORDER = tuple(STAR_SCHEMAS)
 FACT_CLUSTER_COLUMNS = ("event_date", "venue_id", "channel_id")
-# Table that names the folders of the six tables published last.
+# Table that names the build published last and the folders of its six tables.
 RELEASE_TABLE = "star_release"
 
 
@@ -154,8 +155,8 @@ def stage_weather(
     The report is kept beside the staged rows, in ``<path>_coverage``. Raises
     :class:`NoWeatherError`, staging no rows, when every listed station is empty.
     """
-    obs = read_weather_obs(spark, feeds.weather_obs)
-    stations = read_stations(spark, feeds.stations)
+    obs = read_weather_obs(spark, feeds.weather_obs, feeds.form)
+    stations = read_stations(spark, feeds.stations, feeds.form)
     station_coverage(obs, stations, start, end).write.mode("overwrite").parquet(f"{path}_coverage")
     coverage = spark.read.parquet(f"{path}_coverage")
     if coverage.where(F.col("obs_rows") > 0).isEmpty():
@@ -201,8 +202,8 @@ def star_build(
     capacity keys are reported, and their ticket lines are multiplied as the model states.
     """
     build = StarBuild(folder)
-    raw_tickets = read_tickets(spark, feeds.tickets)
-    raw_sections = read_sections(spark, feeds.sections)
+    raw_tickets = read_tickets(spark, feeds.tickets, feeds.form)
+    raw_sections = read_sections(spark, feeds.sections, feeds.form)
     staged = read_staged_weather(spark, staged_weather)
 
     # Type every ticket line once; everything below reads the typed lines from files.
@@ -282,12 +283,13 @@ def star_publish(
     statuses: list[tuple[str, int | None, str]] = []
     versions: dict[str, str] = {}
     reasons: dict[str, Exception] = {}
+    release = uuid.uuid4().hex
     for name in LOAD_ORDER:
         try:
             df = build.load(spark, name)
             if name == "fact_ticket_sales":
                 df = clustered(df, FACT_CLUSTER_COLUMNS, partitions)
-            versions[name] = write_version(df, f"{location}/{name}")
+            versions[name] = write_version(df, f"{location}/{name}", f"build={release}")
             statuses.append((name, spark.read.parquet(versions[name]).count(), "loaded"))
         except Exception as error:
             reasons[name] = error
@@ -295,12 +297,38 @@ def star_publish(
     if reasons:
         raise PublishError(statuses, reasons) from next(iter(reasons.values()))
     for name, version in versions.items():
-        point_table(spark, f"{database}.{name}", version)
-    release = spark.createDataFrame(list(versions.items()), "table_name string, folder string")
-    swap_in_table(release.coalesce(1), f"{database}.{RELEASE_TABLE}", f"{location}/{RELEASE_TABLE}")
+        _add_version(spark, database, location, name, release, version)
+    record = spark.createDataFrame([(release, *v) for v in versions.items()], "build string, table_name string, folder string")
+    # The switch: from here on, all six views show the new build.
+    swap_in_table(record.coalesce(1), f"{database}.{RELEASE_TABLE}", f"{location}/{RELEASE_TABLE}")
+    for name in LOAD_ORDER:
+        _show_release(spark, database, name)
     return statuses
 
 
+def _versions_table(database: str, name: str) -> str:
+    return f"{database}.{name}_builds"
+
+
+def _add_version(spark: SparkSession, database: str, location: str, name: str, release: str, version: str) -> None:
+    """Make a written version a partition of the table that holds all builds of ``name``."""
+    table = _versions_table(database, name)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAR_SCHEMAS[name])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, build string) USING parquet PARTITIONED BY (build) LOCATION '{location}/{name}'")
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (build = '{release}') LOCATION '{version}'")
+
+
+def _show_release(spark: SparkSession, database: str, name: str) -> None:
+    """Create the view ``name`` if it isn't there; it follows the release record by itself."""
+    found = spark.sql(f"SHOW VIEWS IN {database} LIKE '{name}'").where(~F.col("isTemporary"))
+    if found.isEmpty():
+        # An earlier layout had tables under these names.
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        columns = ", ".join(STAR_SCHEMAS[name].names)
+        current = f"SELECT max(build) FROM {database}.{RELEASE_TABLE}"
+        spark.sql(f"CREATE VIEW {database}.{name} AS SELECT {columns} FROM {_versions_table(database, name)} WHERE build = ({current})")
+
+
 PUBLISH_STATUS_SCHEMA = "table_name string, row_count bigint, status string"
 
 

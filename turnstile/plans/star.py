@@ -239,16 +239,16 @@ def clean_feeds(
     (see :func:`stage_typed_tickets`) and read back.
     """
     staged = weather_fetch(
-        read_weather_obs(spark, feeds.weather_obs), read_stations(spark, feeds.stations), start, end
+        read_weather_obs(spark, feeds.weather_obs, feeds.form), read_stations(spark, feeds.stations, feeds.form), start, end
     )
-    raw = read_tickets(spark, feeds.tickets)
+    raw = read_tickets(spark, feeds.tickets, feeds.form)
     if staging is None:
         tickets = clean_tickets(raw)
     else:
         tickets = stage_typed_tickets(spark, raw, f"{staging}/typed_tickets")
     return CleanFeeds(
         tickets=tickets,
-        sections=clean_sections(read_sections(spark, feeds.sections)),
+        sections=clean_sections(read_sections(spark, feeds.sections, feeds.form)),
         weather=clean_weather(staged),
     )
 

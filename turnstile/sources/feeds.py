@@ -49,14 +49,18 @@ STATION_COLUMNS = ("city", "station_id")
 DEFAULT_NULL_TOKENS = ("",)
 
 
+PARQUET, CSV = "parquet", "csv"
+
+
 @dataclass(frozen=True)
 class FeedPaths:
-    """Locations of the four raw feeds."""
+    """Locations of the four raw feeds, all as Parquet tables or all as headered CSV."""
 
     tickets: str
     sections: str
     weather_obs: str
     stations: str
+    form: str = PARQUET
 
     @classmethod
     def in_folder(cls, folder: str) -> "FeedPaths":
@@ -69,6 +73,27 @@ class FeedPaths:
             stations=f"{folder}/weather_stations.parquet",
         )
 
+    @classmethod
+    def csv_in_folder(cls, folder: str) -> "FeedPaths":
+        """One headered CSV file or folder of such files per feed inside ``folder``."""
+        folder = folder.rstrip("/")
+        return cls(
+            tickets=f"{folder}/ticket_sales.csv",
+            sections=f"{folder}/event_sections.csv",
+            weather_obs=f"{folder}/weather_obs.csv",
+            stations=f"{folder}/weather_stations.csv",
+            form=CSV,
+        )
+
+
+def _scan(spark: SparkSession, path: str, form: str, columns: Sequence[str]) -> DataFrame:
+    """The feed at ``path``; from CSV, only ``columns``, found by header name."""
+    if form == CSV:
+        return csv_scan(spark, path, columns)
+    if form == PARQUET:
+        return spark.read.parquet(path)
+    raise ValueError(f"unknown feed form {form!r}; known are {PARQUET!r} and {CSV!r}")
+
 
 def spread(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Rebalance a scan that yields fewer partitions than the session has cores.
@@ -89,20 +114,26 @@ def _as_text(df: DataFrame, text_cols: Iterable[str], keep: Iterable[str]) -> Da
     return df.select(*cols)
 
 
-def read_tickets(spark: SparkSession, path: str) -> DataFrame:
+def read_tickets(spark: SparkSession, path: str, form: str = PARQUET) -> DataFrame:
     """Ticket export lines: ``src_file, line_no, exported_at`` plus the nine fields as text."""
-    raw = spread(spark.read.parquet(path), ("src_file", "line_no"))
-    return _as_text(raw, TICKET_TEXT_COLUMNS, TICKET_SOURCE_COLUMNS)
+    raw = _scan(spark, path, form, (*TICKET_SOURCE_COLUMNS, *TICKET_TEXT_COLUMNS))
+    if form == CSV:
+        raw = raw.withColumns({"line_no": F.col("line_no").cast("bigint"), "exported_at": F.col("exported_at").cast("timestamp")})
+    return _as_text(spread(raw, ("src_file", "line_no")), TICKET_TEXT_COLUMNS, TICKET_SOURCE_COLUMNS)
 
 
-def read_sections(spark: SparkSession, path: str) -> DataFrame:
+def read_sections(spark: SparkSession, path: str, form: str = PARQUET) -> DataFrame:
     """Capacity sheet lines: ``line_no`` plus the four fields as text."""
-    return _as_text(spark.read.parquet(path), SECTION_TEXT_COLUMNS, ("line_no",))
+    raw = _scan(spark, path, form, ("line_no", *SECTION_TEXT_COLUMNS))
+    return _as_text(raw.withColumn("line_no", F.col("line_no").cast("bigint")), SECTION_TEXT_COLUMNS, ("line_no",))
 
 
-def read_weather_obs(spark: SparkSession, path: str) -> DataFrame:
+def read_weather_obs(spark: SparkSession, path: str, form: str = PARQUET) -> DataFrame:
     """Bulk weather observations: ``line_no, station_id, time``, measures as text, ``fetched_at``."""
-    raw = spread(spark.read.parquet(path), ("line_no",))
+    raw = _scan(spark, path, form, ("line_no", "station_id", "time", *WEATHER_MEASURES, "fetched_at"))
+    if form == CSV:
+        raw = raw.withColumns({"line_no": F.col("line_no").cast("bigint"), "fetched_at": F.col("fetched_at").cast("timestamp")})
+    raw = spread(raw, ("line_no",))
     return raw.select(
         "line_no",
         F.col("station_id").cast("string").alias("station_id"),
@@ -112,9 +143,13 @@ def read_weather_obs(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_stations(spark: SparkSession, path: str) -> DataFrame:
+def read_stations(spark: SparkSession, path: str, form: str = PARQUET) -> DataFrame:
     """City-to-station lookup."""
-    return _as_text(spark.read.parquet(path), STATION_COLUMNS, ())
+    return _as_text(_scan(spark, path, form, STATION_COLUMNS), STATION_COLUMNS, ())
+
+
+class MissingColumnError(ValueError):
+    """A CSV feed's header lacks a column that the jobs need."""
 
 
 def csv_scan(
@@ -126,15 +161,22 @@ def csv_scan(
 ) -> DataFrame:
     """Read a headered CSV export as text and select ``columns`` by header name.
 
-    No schema is inferred, so every value stays the text that was typed. A missing file or
-    column stops the job. Cells equal to one of ``null_tokens`` become NULL.
+    No schema is inferred, so every value stays the text that was typed: blanks, commas, doubled quotes
+    and line breaks included. A missing file or column stops the job. Empty cells, quoted or not, and
+    cells equal to one of ``null_tokens`` become NULL. As quoted fields may hold line breaks, each file
+    is read by one task; large feeds should arrive as many files.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    tokens = [t for t in null_tokens if t != ""]
-    cols = []
-    for c in columns:
-        col = F.col(c).cast("string")
-        if tokens:
-            col = F.when(col.isin(tokens), F.lit(None).cast("string")).otherwise(col)
-        cols.append(col.alias(c))
-    return raw.select(*cols)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    missing = [c for c in columns if c not in raw.columns]
+    if missing:
+        raise MissingColumnError(f"{path} lacks the columns {', '.join(missing)}; it has {', '.join(raw.columns)}")
+    tokens = sorted({"", *null_tokens})
+    return raw.select(*[F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in columns])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 # Stands for a quoted empty field while reading, so that it stays apart from an unquoted empty
@@ -36,6 +36,8 @@ def csv_sink(df: DataFrame, path: str) -> None:
 def typed_load(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Load a staged CSV folder written by :func:`csv_sink`.
 
+    Text may hold line breaks, so its files can't be split; a declared schema without text lets them be.
+
     With a schema, the header must name exactly the schema's columns in order, otherwise the
     load fails instead of binding columns by position. Without one, types are inferred.
     """
@@ -43,7 +45,7 @@ def typed_load(spark: SparkSession, path: str, schema: StructType | None = None)
         spark.read.option("header", True)
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
-        .option("multiLine", True)
+        .option("multiLine", schema is None or any(isinstance(f.dataType, StringType) for f in schema))
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
@@ -113,9 +115,9 @@ def swap_in_table(df: DataFrame, name: str, root: str) -> str:
     return version
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` to a new folder under ``root``; returns the folder."""
-    version = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+def write_version(df: DataFrame, root: str, name: str | None = None) -> str:
+    """Write ``df`` to a new folder under ``root``, by default with a name of its own; returns the folder."""
+    version = f"{root.rstrip('/')}/{name or uuid.uuid4().hex}"
     df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(version)
     return version
 
