@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import check_against_sql
 from turnstile import jobs
-from turnstile.plans import audits_sql, clean_sql, reports_sql, star_sql
+from turnstile.plans import audits_sql, clean_sql, customers_sql, pace_sql, reports_sql, star_sql
 
 CASES = [
     (jobs.clean_tickets, clean_sql.CLEAN_TICKETS_SQL),
@@ -43,6 +43,8 @@ CASES = [
     (jobs.refund_summary_by_event, reports_sql.REFUND_SUMMARY_BY_EVENT_SQL),
     (jobs.channel_mix_by_weekday, reports_sql.CHANNEL_MIX_BY_WEEKDAY_SQL),
     (jobs.new_vs_returning_by_season, reports_sql.NEW_VS_RETURNING_BY_SEASON_SQL),
+    (jobs.customer_value_scores, customers_sql.CUSTOMER_VALUE_SCORES_SQL),
+    (jobs.sales_pace_by_game, pace_sql.SALES_PACE_BY_GAME_SQL),
     (jobs.feed_row_audit, audits_sql.FEED_ROW_AUDIT_SQL),
     (jobs.weather_null_profile, audits_sql.WEATHER_NULL_PROFILE_SQL),
     (jobs.section_key_conflicts, audits_sql.SECTION_KEY_CONFLICTS_SQL),

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.plans import audits, clean, incremental, publish, reports, star, weather
+from turnstile.plans import audits, clean, customers, incremental, pace, publish, reports, star, weather
 from turnstile.session import run_folder, work_root
 from turnstile.sources.feeds import (
     FeedPaths,
@@ -198,6 +198,14 @@ def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers_by_spend(_star(spark, folder))
 
 
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_value_scores(clean_tickets(spark, folder))
+
+
+def sales_pace_by_game(spark: SparkSession, folder: str) -> DataFrame:
+    return pace.sales_pace_by_game(_raw_tickets(spark, folder))
+
+
 def refund_summary_by_event(spark: SparkSession, folder: str) -> DataFrame:
     return reports.refund_summary_by_event(_star(spark, folder))
 
