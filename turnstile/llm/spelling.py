@@ -27,9 +27,9 @@ RATIO = 2
 CLASSES = 6
 # Columns of letter counts. Letters that share one only seem nearer than they are.
 COLUMNS = 96
-# Words of a block that meet in one task, and products taken at once.
+# Words of a block that meet in one task, and products taken at once: few enough for a core's cache.
 BLOCK = 1 << 14
-PRODUCTS = 1 << 22
+PRODUCTS = 1 << 18
 
 
 def count_words(texts: DataFrame, text_col: str = "text", least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -37,8 +37,10 @@ def count_words(texts: DataFrame, text_col: str = "text", least_length: int = LE
 
     Words are the longest runs of Latin letters, with A to Z in lower case. A null text has none.
     """
-    words = texts.select(F.explode(F.regexp_extract_all(F.translate(text_col, UPPER, LOWER), F.lit(LETTERS), 1)).alias("word"))
-    return words.where(F.char_length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
+    runs = texts.select(F.explode(F.regexp_extract_all(text_col, F.lit(LETTERS), 1)).alias("run"))
+    # Each different run is put in lower case once.
+    counted = runs.where(F.char_length("run") >= least_length).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def _codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +56,18 @@ def _counts(words: pa.Array, columns: int) -> np.ndarray:
     return np.bincount(place, minlength=len(lengths) * columns).reshape(-1, columns)
 
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether inserting, deleting or replacing one code point makes ``b`` of ``a``."""
-    if len(a) > len(b):
-        a, b = b, a
-    if a == b or len(b) - len(a) > 1:
-        return False
-    at = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a[at + (len(a) == len(b)) :] == b[at + 1 :]
+def _one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where one edit makes the word in a row of ``b`` of that in ``a``: words of ``b`` are as long or one longer.
+
+    Rows hold code points. Words of equal length may differ in one place. A longer word must have the
+    shorter one's beginning and its end, which together make up the whole.
+    """
+    size = a.shape[1]
+    if b.shape[1] == size:
+        return (a != b).sum(axis=1) == 1
+    start = np.logical_and.accumulate(a == b[:, :size], axis=1).sum(axis=1)
+    end = np.logical_and.accumulate(a[:, ::-1] == b[:, :0:-1], axis=1).sum(axis=1)
+    return start + end >= size
 
 
 def _steps() -> np.ndarray:
@@ -79,21 +85,34 @@ def _steps() -> np.ndarray:
 
 
 def _near(living: pa.Table, visitors: pa.Table, within: bool) -> pa.RecordBatch:
-    """Pairs of a block's words and visitors (or of its own words, if ``within``) that are one edit apart."""
+    """Pairs of a block's words and visitors (or of its own words, if ``within``) that are one edit apart.
+
+    The words of a block have one length, and visitors have that length or one more.
+    """
     a, b = living.column("word").combine_chunks(), visitors.column("word").combine_chunks()
-    x, y = _counts(a, COLUMNS).astype(np.float32), _counts(b, COLUMNS).astype(np.float32)
-    x_size, y_size = (x * x).sum(axis=1), (y * y).sum(axis=1)
-    left, right = [], []
-    step = max(1, PRODUCTS // max(len(x), 1))
-    for low in range(0, len(y), step):
-        part = slice(low, low + step)
-        row, column = np.nonzero(x @ y[part].T >= (x_size[:, None] + y_size[part] - 2) / 2)
-        left.append(row)
-        right.append(column + low)
-    row, column = np.concatenate(left), np.concatenate(right)
-    one, two = a.take(pa.array(row)), b.take(pa.array(column))
-    good = np.array([(not within or p < q) and one_edit(p, q) for p, q in zip(one.to_pylist(), two.to_pylist(), strict=True)], bool)
-    row, column = row[good], column[good]
+    x, y = _counts(a, COLUMNS), _counts(b, COLUMNS)
+    x_half, y_half = (x * x).sum(axis=1) / -2, (y * y).sum(axis=1) / -2
+    # With two more columns, a product is minus half the squared distance. Such numbers are exact here.
+    exact = np.float32 if min(x_half.min(), y_half.min()) > -(1 << 21) else np.float64
+    x = np.column_stack([x, x_half, np.ones(len(x))]).astype(exact)
+    y = np.column_stack([y, np.ones(len(y)), y_half]).astype(exact)
+    spelled, (codes, lengths) = _codes(a)[0].reshape(len(x), -1), _codes(b)
+    ends = np.cumsum(lengths)
+    step = max(1, PRODUCTS // len(x))
+    products = np.empty((min(step, len(y)), len(x)), exact)
+    rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for length in np.unique(lengths):
+        same = np.flatnonzero(lengths == length)
+        for low in range(0, len(same), step):
+            some = same[low : low + step]
+            column, row = np.nonzero(np.matmul(y[some], x.T, out=products[: len(some)]) >= -1)
+            if within:
+                column, row = column[some[column] > row], row[some[column] > row]
+            there = codes[ends[some][:, None] - length + np.arange(length)]
+            good = _one_edit(spelled[row], there[column])
+            rows.append(row[good])
+            columns.append(some[column[good]])
+    row, column = np.concatenate(rows), np.concatenate(columns)
     words = pa.concat_arrays([a.take(pa.array(row)), b.take(pa.array(column))])
     near = pa.concat_arrays([b.take(pa.array(column)), a.take(pa.array(row))])
     n_near = np.concatenate([visitors.column("n").to_numpy()[column], living.column("n").to_numpy()[row]])
@@ -130,7 +149,8 @@ def near_words(words: DataFrame) -> DataFrame:
     among = F.transform(F.sequence(F.lit(0).cast("bigint"), parts - 1), lambda p: F.struct(p.alias("part"), F.lit(1).alias("role")))
     later = F.filter(among, lambda s: s.part > home)
     dealt = places.join(large, "cell", "left").select("cell", "word", "n", F.explode(F.when(F.col("visits"), among).otherwise(F.concat(F.array(lives), later))).alias("place"))
-    dealt = dealt.select("cell", "place.*", "word", "n").repartition("cell", "part").sortWithinPartitions("cell", "part", "role")
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.select("cell", "place.*", "word", "n").repartition(tasks, "cell", "part").sortWithinPartitions("cell", "part", "role")
 
     def met(batches):
         at, living = None, []
