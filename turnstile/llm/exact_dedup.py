@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.frames import free_name
 from turnstile.operators.joins import hot_keys, salted_join
 from turnstile.session import run_folder
 
@@ -200,7 +201,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of equal texts, with all columns: the one with the largest id."""
-    kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("digest").alias("_kept")).distinct()
-    marked = docs.withColumn("_digest", F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept"))
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, "_digest"]).drop("_digest")
+    digest, keep_id, keep = (free_name(docs, name) for name in ("digest", "keep_id", "keep_digest"))
+    groups = duplicate_groups(docs, id_col, text_col).where("kept")
+    kept = groups.select(F.col(id_col).alias(keep_id), F.col("digest").alias(keep)).distinct()
+    marked = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
+    same = F.col(id_col).eqNullSafe(F.col(keep_id)) & (F.col(digest) == F.col(keep))
+    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, digest]).drop(digest)

@@ -77,3 +77,11 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.
 def extended(df: DataFrame, columns: str) -> StructType:
     """The schema of ``df`` with further columns, given as in ``"n bigint, name string"``."""
     return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import components
-from turnstile.llm.frames import text_bytes
+from turnstile.llm.frames import free_name, text_bytes
 from turnstile.llm.shingles import mixed, shingle_set
 from turnstile.operators.joins import bounded_broadcast, hot_keys, salted_join
 from turnstile.session import run_folder
@@ -286,8 +286,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD_PERCENT) -> DataFrame:
-    """One row of each group of near duplicates, with all columns: the one with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col, threshold)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
-    marked = docs.withColumn("_hash", F.xxhash64(text_col))
-    return marked.join(kept, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi").dropDuplicates([id_col, "_hash"]).drop("_hash")
+    """One row of each group of near duplicates, with all columns: the one with the smallest id.
+
+    Rows without an id are told apart by their text, and stay only where no row of the group has an
+    id. Of rows that repeat both id and text, one stays.
+    """
+    own, keep = free_name(docs, "own_key"), free_name(docs, "keep_key")
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.unhex(F.md5(F.col(text_col))).alias("digest"))
+    marked = docs.withColumn(own, key)
+    found = near_duplicates(marked.select(own, text_col), own, text_col, threshold)
+    kept = found.where(F.col(own) == F.col("component_id")).select(F.col(own).alias(keep)).distinct()
+    return marked.join(kept, F.col(own) == F.col(keep), "left_semi").dropDuplicates([own]).drop(own)

@@ -2,16 +2,19 @@
 
 An insult is rarely spelt one way: letters are dropped in ("id.iot"), spaced out ("i d i o t") or
 swapped for digits, and stems take new endings. The classifier therefore compares *fragments* (the
-words of a sentence, with spelt-out letters joined) by the letter subsequences they share. A
+words of a text, with spelt-out letters joined) by the letter subsequences they share. A
 subsequence is four letters in order within a span of at most six; each skipped letter multiplies
 its weight by ``DECAY``. Two fragments are alike when many of their subsequences agree, gaps or not.
 
-Training sees sentences. A sentence of a toxic text is positive through its most suspicious
-fragment, which is chosen anew from the current model a few times; the sentences of clean texts are
-negative through theirs. A linear SVM is fitted on the kernel against a few hundred landmark
-fragments (the Nystrom features). Because the kernel is a dot product over subsequences, the fitted
-model folds into one weight for each subsequence, so scoring needs no landmark and costs a fixed
-number of table look-ups for each letter, whatever the text's length.
+Labels mark whole texts. A toxic text is positive through its most suspicious fragment, which is
+chosen anew from the current model; clean texts are negative through theirs. A linear SVM is fitted
+on the kernel against a few hundred landmark fragments (the Nystrom features). Because the kernel is
+a dot product over subsequences, the fitted model folds into one weight for each subsequence, so
+scoring needs no landmark and costs a fixed number of table look-ups for each letter, whatever the
+text's length.
+
+The choice of fragments can go astray. So several models are fitted, each without another part of the
+texts, and their weights are averaged: what only one of them took for an insult then counts for little.
 
 Letters of other scripts have codes made from the whole character, and their subsequences have a half of
 the weights to themselves.
@@ -27,12 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.frames import extended, text_slices
+from turnstile.llm.frames import extended, free_name, text_slices
 
 # Labelled texts of either class that the model is fitted on, at most, and their longest length.
 MAX_TRAINING_TEXTS = 1_500
 MAX_TRAINING_CHARS = 100_000
 LANDMARKS = 256
+# Parts of the training texts, each left out of one model, and fits of each model.
+PARTS = 4
+TURNS = 2
 DECAY = 0.6
 THRESHOLD = 0.7
 
@@ -254,38 +260,50 @@ def _distinct_words(text: str) -> list[bytes]:
     return sorted({codes[a + 1 : b] for a, b in zip(starts.tolist(), ends, strict=True)})
 
 
-def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, seed: int = 7) -> ToxicityModel:
-    """Fit on labelled texts. With one class only, the model gives every text that class's share."""
-    y = np.asarray(toxic)
-    bags = [_distinct_words(t or "") for t in texts]
-    if not len(y) or y.min() == y.max() or not any(bags):
-        share = (y.sum() + 0.5) / (len(y) + 1.0)
-        return ToxicityModel(np.zeros(_SIZE, np.float32), 0.0, np.array([0, 0, 0, np.log(share / (1 - share))]))
-    rng = np.random.default_rng(seed)
-    words = sorted({w for bag in bags for w in bag})
+@dataclass(frozen=True)
+class _Bags:
+    """Training texts as bags of distinct fragments, which are numbered over all texts."""
+
+    words: list[bytes]
+    rows: list[np.ndarray]
+    toxic: np.ndarray
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        parts = [self.words[i : i + 20_000] for i in range(0, len(self.words), 20_000)]
+        return np.concatenate([_scores(*_framed(part), weights) for part in parts])
+
+
+def _bags(texts: list[str], toxic: np.ndarray) -> _Bags:
+    found = [_distinct_words(t or "") for t in texts]
+    words = sorted({w for bag in found for w in bag})
     number = {w: i for i, w in enumerate(words)}
-    bag_rows = [np.array([number[w] for w in bag], np.int64) for bag in bags]
-
-    # First guess of suspicious fragments: subsequences that are commoner in toxic texts.
-    seen = np.zeros((2, _SIZE), np.float32)
-    for bag, label in zip(bags, y, strict=True):
-        if bag:
-            seen[label, np.unique(_features(*_framed(bag))[1])] += 1
-    rate = (seen + 0.5) / (np.bincount(y, minlength=2)[:, None] + 1.0)
-    guess = np.log(rate[1] / rate[0]).astype(np.float32)
-    guess[seen.sum(0) < 2] = 0
-    margin = np.concatenate([_scores(*_framed(words[i : i + 20_000]), guess) for i in range(0, len(words), 20_000)])
+    return _Bags(words, [np.array([number[w] for w in bag], np.int64) for bag in found], toxic)
+
+
+def _commoner(seen: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How much commoner each subsequence is in toxic texts, from the texts of either class that have it."""
+    rate = (seen + 0.5) / (texts[:, None] + 1.0)
+    found = np.log(rate[1] / rate[0]).astype(np.float32)
+    found[seen.sum(0) < 2] = 0
+    return found
+
+
+def _fit_weights(bags: _Bags, used: np.ndarray, guess: np.ndarray, landmarks: int, rng: np.random.Generator) -> tuple[np.ndarray, float]:
+    """Weights and bias from the texts in ``used``; ``guess`` weighs the first choice of fragments."""
+    margin = bags.margins(guess)
+    filled = [i for i in np.flatnonzero(used) if len(bags.rows[i])]
+    own = np.unique(np.concatenate([bags.rows[i] for i in filled]))
 
     def worst(label: int, count: int) -> list[int]:
         """The most suspicious fragments of each text of a class."""
-        picks = [r[np.argsort(-margin[r], kind="stable")[:count]] for r, k in zip(bag_rows, y, strict=True) if k == label and len(r)]
+        rows = [bags.rows[i] for i in filled if bags.toxic[i] == label]
+        picks = [r[np.argsort(-margin[r], kind="stable")[:count]] for r in rows]
         return np.unique(np.concatenate(picks)).tolist() if picks else []
 
-    toxic_pool, clean_pool = worst(1, 2), worst(0, 1)
-    marks = set(rng.permutation(toxic_pool)[: landmarks // 2].tolist())
-    marks |= set(rng.permutation(clean_pool)[: landmarks // 4].tolist())
-    marks |= set(rng.permutation(len(words))[: landmarks - len(marks)].tolist())
-    chosen = [words[i] for i in sorted(marks)]
+    marks = set(rng.permutation(worst(1, 2))[: landmarks // 2].tolist())
+    marks |= set(rng.permutation(worst(0, 1))[: landmarks // 4].tolist())
+    marks |= set(rng.permutation(own)[: landmarks - len(marks)].tolist())
+    chosen = [bags.words[int(i)] for i in sorted(marks)]
     square = _kernel(chosen, chosen).astype(float)
     values, vectors = np.linalg.eigh((square + square.T) / 2)
     good = values > 1e-4 * values.max()
@@ -293,24 +311,21 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, seed: in
 
     rows, cols, vals = _features(*_framed(chosen))
     weights, bias = guess, 0.0
-    for _ in range(4):
+    for _ in range(TURNS):
         positive = worst(1, 1)
-        negative = sorted({*worst(0, 3), *rng.permutation(len(words))[:4_000].tolist()} - set(worst(1, 3)))
-        sample = [*positive, *negative]
-        z = _kernel([words[i] for i in sample], chosen) @ whiten
+        negative = sorted({*worst(0, 3), *rng.permutation(own)[:4_000].tolist()} - set(worst(1, 3)))
+        z = _kernel([bags.words[i] for i in [*positive, *negative]], chosen) @ whiten
         w = _squared_hinge(z, np.r_[np.ones(len(positive)), -np.ones(len(negative))], 10.0)
         pull = whiten @ w[:-1]
         weights = np.zeros(_SIZE, np.float32)
         np.add.at(weights, cols, pull[rows] * vals)
         bias = float(w[-1])
-        margin = np.concatenate([_scores(*_framed(words[i : i + 20_000]), weights) for i in range(0, len(words), 20_000)]) + bias
+        margin = bags.margins(weights) + bias
+    return weights, bias
 
-    # From a text's fragments to a probability, by logistic regression with balanced classes.
-    evidence = no_evidence(len(texts))
-    for i, text in enumerate(texts):
-        letters, starts, _ = fragments(np.frombuffer((text or "").encode(), np.uint8))
-        if len(starts):
-            add_evidence(evidence, np.full(len(starts), i), _scores(letters, starts, weights) + bias)
+
+def _probability_line(evidence: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """From a text's evidence to a probability, by logistic regression with balanced classes."""
     share = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum())
     target = np.where(y == 1, 0.99, 0.01)
     x = _text_features(evidence)
@@ -321,13 +336,54 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, seed: in
         hess = (x * (share * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(len(line))
         step = np.linalg.solve(hess, grad)
         line -= step * min(1.0, 3 / np.abs(step).max())
-    return ToxicityModel(weights, bias, line)
+    return line
+
+
+def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, seed: int = 7) -> ToxicityModel:
+    """Fit on labelled texts. With one class only, the model gives every text that class's share.
+
+    A class with fewer than two texts that have letters can't be left out in part; then one model is
+    fitted on all texts.
+    """
+    y = np.asarray(toxic)
+    bags = _bags(texts, y)
+    filled = np.array([len(r) > 0 for r in bags.rows], bool)
+    if not len(y) or y.min() == y.max() or not filled.any():
+        share = (y.sum() + 0.5) / (len(y) + 1.0)
+        return ToxicityModel(np.zeros(_SIZE, np.float32), 0.0, np.array([0, 0, 0, np.log(share / (1 - share))]))
+    rng = np.random.default_rng(seed)
+    parts = max(1, min(PARTS, *(int((filled & (y == label)).sum()) for label in (0, 1))))
+    part = np.zeros(len(y), np.int64)
+    for kind in (filled & (y == 0), filled & (y == 1), ~filled):
+        part[kind] = rng.permutation(int(kind.sum())) % parts
+
+    seen = np.zeros((parts, 2, _SIZE), np.float32)
+    for rows, label, at in zip(bags.rows, y, part, strict=True):
+        if len(rows):
+            seen[at, label, np.unique(_features(*_framed([bags.words[i] for i in rows]))[1])] += 1
+    whole = seen.sum(0)
+
+    weights, bias = np.zeros(_SIZE, np.float32), 0.0
+    for at in range(parts):
+        used = part != at if parts > 1 else np.ones(len(y), bool)
+        known = whole - seen[at] if parts > 1 else whole
+        own, own_bias = _fit_weights(bags, used, _commoner(known, np.bincount(y[used], minlength=2)), landmarks, rng)
+        weights += own / parts
+        bias += own_bias / parts
+
+    evidence = no_evidence(len(texts))
+    for i, text in enumerate(texts):
+        letters, starts, _ = fragments(np.frombuffer((text or "").encode(), np.uint8))
+        if len(starts):
+            add_evidence(evidence, np.full(len(starts), i), _scores(letters, starts, weights) + bias)
+    return ToxicityModel(weights, bias, _probability_line(evidence, y))
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, max_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
     """A bounded, reproducible sample of labelled texts: up to ``max_texts`` of each class.
 
     The ids are drawn by hash first, so that only the drawn texts are read on the way to the driver.
+    Of rows that share an id, the one with the smallest text is taken.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, "toxic")
     order = F.xxhash64(F.col(id_col).cast("string"), F.lit("toxicity"))
@@ -337,7 +393,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, max_texts: in
         drawn = part if drawn is None else drawn.unionByName(part)
     small = docs.where(F.length("text") <= MAX_TRAINING_CHARS).select(id_col, "text")
     # At most twice ``max_texts`` ids: small enough to send to every executor.
-    return small.join(F.broadcast(drawn), id_col).select("text", "toxic")
+    found = small.join(F.broadcast(drawn), id_col)
+    return found.groupBy(id_col, "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
@@ -373,5 +430,5 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out_col
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score under ``threshold``, with the columns they came with."""
-    scored = score(docs, train(docs, labels), out_col="_toxicity")
-    return scored.where(F.col("_toxicity") < threshold).drop("_toxicity")
+    out = free_name(docs, "toxicity")
+    return score(docs, train(docs, labels), out_col=out).where(F.col(out) < threshold).drop(out)
