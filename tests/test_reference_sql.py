@@ -43,6 +43,8 @@ CASES = [
     (jobs.refund_summary_by_event, reports_sql.REFUND_SUMMARY_BY_EVENT_SQL),
     (jobs.channel_mix_by_weekday, reports_sql.CHANNEL_MIX_BY_WEEKDAY_SQL),
     (jobs.new_vs_returning_by_season, reports_sql.NEW_VS_RETURNING_BY_SEASON_SQL),
+    (jobs.weather_sales_correlation, reports_sql.WEATHER_SALES_CORRELATION_SQL),
+    (jobs.fact_weather_backfill, reports_sql.SALES_WITH_WEATHER_SQL),
     (jobs.customer_value_scores, customers_sql.CUSTOMER_VALUE_SCORES_SQL),
     (jobs.sales_pace_by_game, pace_sql.SALES_PACE_BY_GAME_SQL),
     (jobs.feed_row_audit, audits_sql.FEED_ROW_AUDIT_SQL),

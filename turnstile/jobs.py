@@ -8,10 +8,12 @@ session's shared work root (``spark.checkpoint.dir``) and return what they read
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from turnstile.plans import audits, clean, customers, incremental, pace, publish, reports, star, weather
+from turnstile.plans import audits, backfill, clean, customers, incremental, pace, publish, reports, star, weather
 from turnstile.session import run_folder, work_root
 from turnstile.sources.feeds import (
     FeedPaths,
@@ -206,6 +208,10 @@ def sales_pace_by_game(spark: SparkSession, folder: str) -> DataFrame:
     return pace.sales_pace_by_game(_raw_tickets(spark, folder))
 
 
+def weather_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weather_sales_correlation(_star(spark, folder))
+
+
 def refund_summary_by_event(spark: SparkSession, folder: str) -> DataFrame:
     return reports.refund_summary_by_event(_star(spark, folder))
 
@@ -334,6 +340,23 @@ def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return state.table("fact_ticket_sales").select(*star.FACT_COLUMNS)
 
 
+# Weather fetched from this instant on arrives after the fact was first stored.
+LATE_WEATHER_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def fact_weather_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact with early weather, add late weather to it; return its rows with their weather."""
+    f, run = _feeds(folder), run_folder(spark, "fact_weather_backfill")
+    obs, stations = read_weather_obs(spark, f.weather_obs), read_stations(spark, f.stations)
+    late = F.col("fetched_at") >= F.timestamp_seconds(F.lit(int(LATE_WEATHER_CUTOFF.timestamp())))
+    early = clean.clean_weather(weather.weather_fetch(obs.where(~late), stations))
+    first = star.star_from_clean(replace(star.clean_feeds(spark, f, staging=run), weather=early))
+    stored = backfill.StoredSales(spark, f"{run}/sales")
+    stored.store(first.fact_ticket_sales, star.numbered_weather(early))
+    stored.add_weather(clean.clean_weather(weather.weather_fetch(obs.where(late), stations)), first.dim_venue)
+    return backfill.sales_with_weather(replace(first, fact_ticket_sales=stored.fact(), dim_weather=stored.weather()))
+
+
 # Streams over the feeds
 
 

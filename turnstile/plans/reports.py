@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.dates import season_label
 from turnstile.functions.measures import percent, ratio, round_half_away, threshold_bucket
 from turnstile.operators.aggregates import event_totals, per_event_average, share_of_group
+from turnstile.plans.clean import CLEAN_MEASURES
 from turnstile.plans.star import Star
 
 FREEZING_BELOW = "Below 0°C"
@@ -235,6 +236,34 @@ def event_sales_summary(star: Star) -> DataFrame:
     )
 
 
+def weather_sales_correlation(star: Star) -> DataFrame:
+    """Pearson correlation of each weather measure on game day with a game's tickets and revenue.
+
+    Games without a weather row are left out, and each measure counts the games that have it. Without
+    two games, or where one side never varies, there is no correlation.
+    """
+    weather = star.dim_weather.withColumnRenamed("city", "home_city")
+    games = event_sales_summary(star).join(weather, ["event_date", "home_city"])
+    values = games.select(
+        "total_tickets",
+        "total_spend",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in CLEAN_MEASURES])).alias("_m"),
+    ).select("_m.*", *[F.when(F.col("_m.value").isNotNull(), F.col(c).cast("double")).alias(c) for c in ("total_tickets", "total_spend")])
+
+    def correlation(sales: str):
+        varies = (F.min("value") < F.max("value")) & (F.min(sales) < F.max(sales))
+        return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("value", sales))))
+
+    found = values.groupBy("measure").agg(
+        F.count("value").alias("games"),
+        correlation("total_tickets").alias("tickets_correlation"),
+        correlation("total_spend").alias("spend_correlation"),
+    )
+    # Every measure has a row, even if no game has weather.
+    measures = star.dim_weather.sparkSession.createDataFrame([(c,) for c in CLEAN_MEASURES], "measure string")
+    return measures.join(found, "measure", "left").fillna(0, ["games"])
+
+
 def approx_customers_per_event(star: Star, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per game (HyperLogLog++ with relative error ``rsd``)."""
     return _with_venue(star).groupBy("event_date", "home_city").agg(

@@ -265,3 +265,34 @@ SELECT s.season, s.home_city, count(*) AS accounts,
        {r2('CAST(count(*) FILTER (WHERE s.season > f.first_season) AS DOUBLE) / count(*) * 100')} AS returning_pct
 FROM seen s JOIN first f ON s.customer_id = f.customer_id
 GROUP BY s.season, s.home_city ORDER BY s.season, s.home_city"""
+
+_MEASURES = (
+    "avg_temp_c", "min_temp_c", "max_temp_c", "precip_mm", "snow_mm",
+    "wind_dir_deg", "wind_speed_kmh", "wind_gust_kmh", "pressure_hpa", "sun_hours",
+)
+
+
+def _correlation(measure: str, sales: str) -> str:
+    known = f"FILTER (WHERE {measure} IS NOT NULL)"
+    return f"""CASE WHEN min({measure}) < max({measure}) AND min({sales}) {known} < max({sales}) {known}
+            THEN corr({measure}, {sales}) END"""
+
+
+WEATHER_SALES_CORRELATION_SQL = f"""WITH {STAR_CTES},
+games AS (
+  SELECT e.T, e.S, w.*
+  FROM (SELECT f.event_date, v.home_city, sum(f.num_tickets) AS T, sum(f.total_spend) AS S
+        FROM fact_ticket_sales f JOIN dim_venue v ON f.venue_id = v.venue_id
+        GROUP BY f.event_date, v.home_city) e
+  JOIN dim_weather w ON w.event_date = e.event_date AND w.city = e.home_city)
+""" + " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, count({m}) AS games, {_correlation(m, 'T')} AS tickets_correlation, {_correlation(m, 'S')} AS spend_correlation FROM games"
+    for m in _MEASURES
+)
+
+SALES_WITH_WEATHER_SQL = f"""WITH {STAR_CTES}
+SELECT f.event_date, v.home_city, c.acct_id, f.num_tickets, f.total_spend, w.avg_temp_c, w.precip_mm, w.snow_mm
+FROM fact_ticket_sales f
+LEFT JOIN dim_customer c ON c.customer_id = f.customer_id
+LEFT JOIN dim_venue v ON v.venue_id = f.venue_id
+LEFT JOIN dim_weather w ON w.weather_id = f.weather_id"""

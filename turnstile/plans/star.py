@@ -113,14 +113,19 @@ def dim_venue(sections: DataFrame) -> DataFrame:
     )
 
 
-def dim_weather(weather: DataFrame) -> DataFrame:
-    """The first observation (smallest line) of each city and day, numbered by line."""
+def numbered_weather(weather: DataFrame) -> DataFrame:
+    """The rows of :func:`dim_weather` with the ``line_no`` that each came from."""
     first = keep_first(weather, ["event_date", "city"], "line_no")
     return dense_ids(first, ["line_no"], "weather_id", line_bucket("line_no")).select(
-        *DIM_WEATHER_COLUMNS
+        *DIM_WEATHER_COLUMNS, "line_no"
     )
 
 
+def dim_weather(weather: DataFrame) -> DataFrame:
+    """The first observation (smallest line) of each city and day, numbered by line."""
+    return numbered_weather(weather).drop("line_no")
+
+
 def _by_first_line(tickets: DataFrame, key: str, id_col: str, with_lines: bool = False) -> DataFrame:
     # Numbering reads the distinct members twice (bucket sizes, then ids); they are materialized
     # once so that the aggregation over every ticket line is not repeated.
