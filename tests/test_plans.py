@@ -2,8 +2,9 @@
 
 import pytest
 
-from turnstile.plans import reports, star
-from turnstile.sources.feeds import FeedPaths
+from turnstile.plans import clean, reports, star
+from turnstile.plans.direct import direct_sales
+from turnstile.sources.feeds import FeedPaths, read_tickets
 
 
 def plan_text(df) -> str:
@@ -72,3 +73,44 @@ def test_hot_accounts_are_salted_when_customers_are_not_broadcast(spark, folder_
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+WITHOUT_BUYERS = (
+    "section_utilization",
+    "channel_mix_by_city",
+    "attendance_per_game",
+    "league_channel_mix",
+    "game_sell_through",
+)
+
+
+def ticket_columns(df) -> set[str]:
+    """Columns read from the ticket feed, over all its scans."""
+    scans = [s for s in df._jdf.queryExecution().executedPlan().collectLeaves().mkString("\n").split("\n") if "ticket_sales.parquet" in s]
+    assert len(scans) == 1
+    return set(scans[0].split("[", 1)[1].split("]")[0].replace("#", ":").split(","))
+
+
+@pytest.fixture(scope="module")
+def direct(spark, folder_001):
+    return direct_sales(star.clean_feeds(spark, FeedPaths.in_folder(folder_001)))
+
+
+@pytest.mark.parametrize("name", sorted({*reports.STANDARD_REPORTS, *WITHOUT_BUYERS}))
+def test_reports_from_feeds_read_the_tickets_once_and_only_used_columns(direct, name):
+    columns = {c.split(":")[0].strip() for c in ticket_columns(getattr(reports, name)(direct))}
+    assert not columns & {"row", "seat", "ticket_price", "exported_at"}
+    assert ("acct_id" in columns) == (name not in WITHOUT_BUYERS)
+    assert ("purchase_channel" in columns) == ("channel" in name)
+
+
+@pytest.mark.parametrize("name", sorted(reports.STANDARD_REPORTS))
+def test_reports_from_feeds_join_tickets_only_with_a_broadcast_lookup(direct, name):
+    text = plan_text(reports.STANDARD_REPORTS[name](direct))
+    for node in ("SortMergeJoin", "ShuffledHashJoin", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in text
+
+
+def test_required_ticket_fields_are_typed_once(spark, folder_001):
+    text = plan_text(clean.clean_tickets(read_tickets(spark, FeedPaths.in_folder(folder_001).tickets)))
+    assert text.count("RLIKE(event_date") == 1

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.plans import audits, backfill, clean, customers, incremental, pace, publish, reports, star, weather
+from turnstile.plans import audits, backfill, clean, customers, direct, incremental, pace, publish, reports, star, weather
 from turnstile.session import run_folder, work_root
 from turnstile.sources.feeds import (
     FeedPaths,
@@ -32,6 +32,10 @@ def _star(spark: SparkSession, folder: str) -> star.Star:
     return star.build_star(spark, _feeds(folder), staging=run_folder(spark, "star"))
 
 
+def _sales(spark: SparkSession, folder: str) -> direct.DirectSales:
+    return direct.direct_sales(star.clean_feeds(spark, _feeds(folder)))
+
+
 def _staged_weather(spark: SparkSession, folder: str) -> DataFrame:
     f = _feeds(folder)
     return weather.weather_fetch(read_weather_obs(spark, f.weather_obs), read_stations(spark, f.stations))
@@ -113,67 +117,67 @@ def fact_ticket_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_weekday(_star(spark, folder))
+    return reports.sales_by_weekday(_sales(spark, folder))
 
 
 def sales_by_weekend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_weekend(_star(spark, folder))
+    return reports.sales_by_weekend(_sales(spark, folder))
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_month(_star(spark, folder))
+    return reports.sales_by_month(_sales(spark, folder))
 
 
 def sales_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_temperature(_star(spark, folder))
+    return reports.sales_by_temperature(_sales(spark, folder))
 
 
 def sales_by_snow(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_snow(_star(spark, folder))
+    return reports.sales_by_snow(_sales(spark, folder))
 
 
 def section_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.section_utilization(_star(spark, folder))
+    return reports.section_utilization(_sales(spark, folder))
 
 
 def section_utilization_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.section_utilization_preview(_star(spark, folder))
+    return reports.section_utilization_preview(_sales(spark, folder))
 
 
 def sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_city(_star(spark, folder))
+    return reports.sales_by_city(_sales(spark, folder))
 
 
 def channel_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.channel_mix_by_city(_star(spark, folder))
+    return reports.channel_mix_by_city(_sales(spark, folder))
 
 
 def league_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.league_channel_mix(_star(spark, folder))
+    return reports.league_channel_mix(_sales(spark, folder))
 
 
 def repeat_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.repeat_customers_by_city(_star(spark, folder))
+    return reports.repeat_customers_by_city(_sales(spark, folder))
 
 
 def attendance_per_game(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.attendance_per_game(_star(spark, folder))
+    return reports.attendance_per_game(_sales(spark, folder))
 
 
 def city_attendance_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.city_attendance_summary(_star(spark, folder))
+    return reports.city_attendance_summary(_sales(spark, folder))
 
 
 def event_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.event_sales_summary(_star(spark, folder))
+    return reports.event_sales_summary(_sales(spark, folder))
 
 
 def approx_customers_per_event(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_customers_per_event(_star(spark, folder))
+    return reports.approx_customers_per_event(_sales(spark, folder))
 
 
 def approx_city_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_city_accounts(_star(spark, folder))
+    return reports.approx_city_accounts(_sales(spark, folder))
 
 
 def game_capacity(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,23 +185,23 @@ def game_capacity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_sell_through(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.game_sell_through(_star(spark, folder))
+    return reports.game_sell_through(_sales(spark, folder))
 
 
 def sales_by_season_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_season_city(_star(spark, folder))
+    return reports.sales_by_season_city(_sales(spark, folder))
 
 
 def section_price_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.section_price_by_city(_star(spark, folder))
+    return reports.section_price_by_city(_sales(spark, folder))
 
 
 def customer_event_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_event_counts(_star(spark, folder))
+    return reports.customer_event_counts(_sales(spark, folder))
 
 
 def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers_by_spend(_star(spark, folder))
+    return reports.top_customers_by_spend(_sales(spark, folder))
 
 
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,19 +213,19 @@ def sales_pace_by_game(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weather_sales_correlation(_star(spark, folder))
+    return reports.weather_sales_correlation(_sales(spark, folder))
 
 
 def refund_summary_by_event(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.refund_summary_by_event(_star(spark, folder))
+    return reports.refund_summary_by_event(_sales(spark, folder))
 
 
 def channel_mix_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.channel_mix_by_weekday(_star(spark, folder))
+    return reports.channel_mix_by_weekday(_sales(spark, folder))
 
 
 def new_vs_returning_by_season(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.new_vs_returning_by_season(_star(spark, folder))
+    return reports.new_vs_returning_by_season(_sales(spark, folder))
 
 
 # Audits
@@ -409,4 +413,4 @@ def event_demand_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the per-game demand model on earlier seasons; predicted and actual tickets per game."""
     from turnstile.plans.model import event_demand_model as fit_and_predict
 
-    return fit_and_predict(_star(spark, folder))
+    return fit_and_predict(_sales(spark, folder))

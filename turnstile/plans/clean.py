@@ -76,25 +76,24 @@ def ticket_fields(missing_text: str | None = MISSING_TEXT) -> dict[str, Column]:
 
 
 def keep_rows(
-    df: DataFrame, passthrough: list[str], fields: dict[str, Column], keep: Column
+    df: DataFrame, passthrough: list[str], fields: dict[str, Column], required: tuple[str, ...]
 ) -> DataFrame:
-    """Project typed ``fields`` and keep the rows where ``keep`` holds.
+    """Project typed ``fields`` and keep the rows where every ``required`` one has a value.
 
     A plain filter on typed columns is inlined by the optimizer and pushed below the projection
     into the scan, so the typing would run in the scan tasks, before any rebalancing of a scan
     with few partitions. Here the keep test drives a generator (one marker row, or none for a
-    dropped line), which no filter is pushed through; the typed fields are projected above it,
-    so columns a consumer does not use are still pruned from the scan.
+    dropped line), which no filter is pushed through. The required fields are typed once below it
+    and carried up; the others are typed above it, for kept rows only, and columns that a consumer
+    does not use are still pruned from the scan.
     """
-    marked = df.select(*df.columns, F.explode(F.when(keep, F.array(F.lit(True)))).alias("_kept"))
-    return marked.select(*passthrough, *[e.alias(n) for n, e in fields.items()])
-
-
-def _required(fields: dict[str, Column]) -> Column:
-    out = F.lit(True)
-    for c in TICKET_REQUIRED:
-        out = out & fields[c].isNotNull()
-    return out
+    typed = df.select("*", *[fields[c].alias(f"_{c}") for c in required])
+    usable = F.lit(True)
+    for c in required:
+        usable = usable & F.col(f"_{c}").isNotNull()
+    marked = typed.select("*", F.explode(F.when(usable, F.array(F.lit(True)))).alias("_kept"))
+    values = {n: F.col(f"_{n}") if n in required else e for n, e in fields.items()}
+    return marked.select(*passthrough, *[e.alias(n) for n, e in values.items()])
 
 
 def type_tickets(raw: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
@@ -116,7 +115,7 @@ def kept_tickets(raw: DataFrame, missing_text: str | None = MISSING_TEXT) -> Dat
     """Typed lines that have a usable date, ticket count and spend; other raw columns pass through."""
     fields = ticket_fields(missing_text)
     passthrough = [c for c in raw.columns if c not in fields]
-    return keep_rows(raw, passthrough, fields, _required(fields))
+    return keep_rows(raw, passthrough, fields, TICKET_REQUIRED)
 
 
 def clean_tickets(raw: DataFrame) -> DataFrame:

@@ -19,19 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import iso_weekday, season_label
-from turnstile.plans.star import Star
+from turnstile.plans.reports import Sales
 
 GAME_FEATURES = ("weekday", "month", "home_city", "avg_temp_c")
 
 
-def game_features(star: Star) -> DataFrame:
+def game_features(star: Sales) -> DataFrame:
     """One row per game: tickets sold, calendar features, host city, temperature and season."""
-    venues = star.dim_venue.select("venue_id", "home_city")
     weather = star.dim_weather.select(
         "event_date", F.col("city").alias("home_city"), "avg_temp_c"
     )
     games = (
-        star.fact_ticket_sales.join(venues, "venue_id", "inner")
+        star.with_venue()
         .groupBy("event_date", "home_city")
         .agg(F.sum("num_tickets").cast("double").alias("tickets_sold"))
     )
@@ -94,7 +93,7 @@ def fit_demand_model(games: DataFrame, reg_param: float = DEFAULT_REG_PARAM) ->
     return demand_pipeline(reg_param).fit(games.where(F.col("split") == "train"))
 
 
-def event_demand_model(star: Star, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
+def event_demand_model(star: Sales, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
     """Predicted against actual tickets for every game, with its train/test split."""
     games = split_by_season(game_features(star)).cache()
     model = fit_demand_model(games, reg_param)

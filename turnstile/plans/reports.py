@@ -15,8 +15,12 @@ from turnstile.functions.dates import season_label
 from turnstile.functions.measures import percent, ratio, round_half_away, threshold_bucket
 from turnstile.operators.aggregates import event_totals, per_event_average, share_of_group
 from turnstile.plans.clean import CLEAN_MEASURES
+from turnstile.plans.direct import DirectSales
 from turnstile.plans.star import Star
 
+# Reports run over a star, or over the feeds without one.
+Sales = Star | DirectSales
+
 FREEZING_BELOW = "Below 0°C"
 FREEZING_AT_OR_ABOVE = "Above or equal 0°C"
 
@@ -32,49 +36,28 @@ PREVIEW_ROWS = {
 }
 
 
-def _with_venue(star: Star) -> DataFrame:
-    venues = star.dim_venue.select(
-        "venue_id",
-        F.col("event_date").alias("venue_date"),
-        "section",
-        "home_city",
-        "section_capacity",
-    )
-    return star.fact_ticket_sales.join(venues, "venue_id", "inner")
-
-
-def _with_date(star: Star) -> DataFrame:
-    return star.fact_ticket_sales.join(star.dim_date.drop("event_date"), "date_id", "inner")
-
-
-def _with_weather(star: Star) -> DataFrame:
-    return star.fact_ticket_sales.join(
-        star.dim_weather.drop("event_date"), "weather_id", "inner"
-    )
-
-
-def sales_by_weekday(star: Star) -> DataFrame:
+def sales_by_weekday(star: Sales) -> DataFrame:
     """Typical per-game revenue, tickets and per-customer figures for each day of the week."""
-    events = event_totals(_with_date(star), ["event_date", "weekday", "weekday_name"])
+    events = event_totals(star.with_date(), ["event_date", "weekday", "weekday_name"])
     return per_event_average(events, ["weekday", "weekday_name"]).orderBy("weekday")
 
 
-def sales_by_weekend(star: Star) -> DataFrame:
+def sales_by_weekend(star: Sales) -> DataFrame:
     """Typical per-game sales on weekend games (``is_weekend`` 1) against weekday games (0)."""
-    events = event_totals(_with_date(star), ["event_date", "is_weekend"])
+    events = event_totals(star.with_date(), ["event_date", "is_weekend"])
     return per_event_average(events, ["is_weekend"]).orderBy("is_weekend")
 
 
-def sales_by_month(star: Star) -> DataFrame:
+def sales_by_month(star: Sales) -> DataFrame:
     """Typical per-game sales for each calendar month of each season, with the game count."""
-    events = event_totals(_with_date(star), ["event_date", "year", "month", "month_name"])
+    events = event_totals(star.with_date(), ["event_date", "year", "month", "month_name"])
     averages = per_event_average(events, ["year", "month", "month_name"], with_events=True)
     return averages.orderBy("year", "month")
 
 
-def sales_by_temperature(star: Star, threshold: float = 0.0) -> DataFrame:
+def sales_by_temperature(star: Sales, threshold: float = 0.0) -> DataFrame:
     """Typical per-game sales on freezing days against other days (NULL counts as not freezing)."""
-    rows = _with_weather(star).withColumn(
+    rows = star.with_weather().withColumn(
         "temp_category",
         threshold_bucket("avg_temp_c", threshold, FREEZING_BELOW, FREEZING_AT_OR_ABOVE),
     )
@@ -82,9 +65,9 @@ def sales_by_temperature(star: Star, threshold: float = 0.0) -> DataFrame:
     return per_event_average(events, ["temp_category"]).orderBy("temp_category")
 
 
-def sales_by_snow(star: Star) -> DataFrame:
+def sales_by_snow(star: Sales) -> DataFrame:
     """Typical per-game sales on days with snow on the ground against days without."""
-    rows = _with_weather(star).withColumn(
+    rows = star.with_weather().withColumn(
         "snow_category",
         F.when(F.col("snow_mm") > 0, F.lit("snow")).otherwise(F.lit("no snow")),
     )
@@ -92,9 +75,9 @@ def sales_by_snow(star: Star) -> DataFrame:
     return per_event_average(events, ["snow_category"]).orderBy("snow_category")
 
 
-def section_utilization(star: Star) -> DataFrame:
+def section_utilization(star: Sales) -> DataFrame:
     """Tickets sold against capacity for each section at each game (may exceed 100%)."""
-    sold = _with_venue(star).groupBy("event_date", "home_city", "section", "section_capacity").agg(
+    sold = star.with_venue().groupBy("event_date", "home_city", "section", "section_capacity").agg(
         F.sum("num_tickets").alias("total_tickets_sold")
     )
     return sold.select(
@@ -107,7 +90,7 @@ def section_utilization(star: Star) -> DataFrame:
     ).orderBy("home_city", "section", "event_date", F.col("percent_full").desc())
 
 
-def section_utilization_preview(star: Star, rows: int = 75) -> DataFrame:
+def section_utilization_preview(star: Sales, rows: int = 75) -> DataFrame:
     """The first rows of the section utilization report, with capacity as the final tie-breaker."""
     return (
         section_utilization(star)
@@ -122,17 +105,17 @@ def section_utilization_preview(star: Star, rows: int = 75) -> DataFrame:
     )
 
 
-def sales_by_city(star: Star) -> DataFrame:
+def sales_by_city(star: Sales) -> DataFrame:
     """Host cities ranked by typical revenue per game, with realized ticket price."""
-    events = event_totals(_with_venue(star), ["event_date", "home_city"])
+    events = event_totals(star.with_venue(), ["event_date", "home_city"])
     return per_event_average(events, ["home_city"], with_price=True).orderBy(
         F.col("avg_total_sales_per_event").desc()
     )
 
 
-def channel_mix_by_city(star: Star) -> DataFrame:
+def channel_mix_by_city(star: Sales) -> DataFrame:
     """Each purchase channel's share of a host city's tickets."""
-    rows = _with_venue(star).join(star.dim_channel, "channel_id", "inner")
+    rows = star.name_channels(star.with_venue())
     sold = rows.groupBy("home_city", "purchase_channel").agg(
         F.sum("num_tickets").alias("total_tickets_sold")
     )
@@ -144,9 +127,9 @@ def channel_mix_by_city(star: Star) -> DataFrame:
     ).orderBy("home_city", F.col("percent_of_city_tickets").desc())
 
 
-def league_channel_mix(star: Star) -> DataFrame:
+def league_channel_mix(star: Sales) -> DataFrame:
     """Each purchase channel's share of all tickets sold across the league."""
-    rows = star.fact_ticket_sales.join(star.dim_channel, "channel_id", "inner")
+    rows = star.name_channels(star.sales())
     sold = rows.groupBy("purchase_channel").agg(F.sum("num_tickets").alias("total_tickets_sold"))
     # The share's denominator is one row over a handful of channels.
     everything = Window.partitionBy(F.lit(0))
@@ -158,15 +141,15 @@ def league_channel_mix(star: Star) -> DataFrame:
     ).orderBy(F.col("percent_of_tickets").desc())
 
 
-def _account_dates(star: Star) -> DataFrame:
+def _account_dates(star: Sales) -> DataFrame:
     # customer_id and acct_id map one to one within a star, so distinct ids count accounts and
     # the large customer dimension need not be joined.
-    return _with_venue(star).groupBy("home_city", "customer_id").agg(
+    return star.with_venue().groupBy("home_city", "customer_id").agg(
         F.count_distinct("event_date").alias("dates")
     )
 
 
-def repeat_customers_by_city(star: Star) -> DataFrame:
+def repeat_customers_by_city(star: Sales) -> DataFrame:
     """Share of each host city's accounts that bought for more than one game date there."""
     per_city = _account_dates(star).groupBy("home_city").agg(
         F.count_if(F.col("dates") > 1).cast("bigint").alias("repeat_customers"),
@@ -182,8 +165,8 @@ def repeat_customers_by_city(star: Star) -> DataFrame:
     ).orderBy(F.col("repeat_customer_pct").desc())
 
 
-def _per_game_attendance(star: Star) -> DataFrame:
-    per_section = _with_venue(star).groupBy("venue_date", "home_city", "section").agg(
+def _per_game_attendance(star: Sales) -> DataFrame:
+    per_section = star.with_venue().groupBy("venue_date", "home_city", "section").agg(
         F.max("section_capacity").alias("capacity"), F.sum("num_tickets").alias("sold")
     )
     return per_section.groupBy(F.col("venue_date").alias("event_date"), "home_city").agg(
@@ -191,7 +174,7 @@ def _per_game_attendance(star: Star) -> DataFrame:
     )
 
 
-def attendance_per_game(star: Star) -> DataFrame:
+def attendance_per_game(star: Sales) -> DataFrame:
     """Tickets sold against the capacity of the sections that sold, for each game.
 
     A section that sold nothing adds no capacity and a game that sold nothing has no row, so this
@@ -209,7 +192,7 @@ def attendance_per_game(star: Star) -> DataFrame:
     ).orderBy("event_date", "home_city")
 
 
-def city_attendance_summary(star: Star) -> DataFrame:
+def city_attendance_summary(star: Sales) -> DataFrame:
     """Per host city: games, seated capacity, tickets sold and the average fill per game."""
     games = _per_game_attendance(star)
     return (
@@ -226,9 +209,9 @@ def city_attendance_summary(star: Star) -> DataFrame:
     )
 
 
-def event_sales_summary(star: Star) -> DataFrame:
+def event_sales_summary(star: Sales) -> DataFrame:
     """Per-game totals of revenue, tickets, distinct customers and joined fact rows."""
-    return _with_venue(star).groupBy("event_date", "home_city").agg(
+    return star.with_venue().groupBy("event_date", "home_city").agg(
         F.sum("total_spend").alias("total_spend"),
         F.sum("num_tickets").alias("total_tickets"),
         F.count_distinct("customer_id").alias("customers"),
@@ -236,7 +219,7 @@ def event_sales_summary(star: Star) -> DataFrame:
     )
 
 
-def weather_sales_correlation(star: Star) -> DataFrame:
+def weather_sales_correlation(star: Sales) -> DataFrame:
     """Pearson correlation of each weather measure on game day with a game's tickets and revenue.
 
     Games without a weather row are left out, and each measure counts the games that have it. Without
@@ -264,18 +247,18 @@ def weather_sales_correlation(star: Star) -> DataFrame:
     return measures.join(found, "measure", "left").fillna(0, ["games"])
 
 
-def approx_customers_per_event(star: Star, rsd: float = 0.01) -> DataFrame:
+def approx_customers_per_event(star: Sales, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per game (HyperLogLog++ with relative error ``rsd``)."""
-    return _with_venue(star).groupBy("event_date", "home_city").agg(
+    return star.with_venue().groupBy("event_date", "home_city").agg(
         F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1))
         .cast("double")
         .alias("approx_customers")
     )
 
 
-def approx_city_accounts(star: Star, rsd: float = 0.01) -> DataFrame:
+def approx_city_accounts(star: Sales, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyer accounts per host city (HyperLogLog++ with relative error ``rsd``)."""
-    return _with_venue(star).groupBy("home_city").agg(
+    return star.with_venue().groupBy("home_city").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_accounts")
     )
 
@@ -292,7 +275,7 @@ def game_capacity(venues: DataFrame) -> DataFrame:
     )
 
 
-def game_sell_through(star: Star) -> DataFrame:
+def game_sell_through(star: Sales) -> DataFrame:
     """Tickets sold against every seat offered for each game; unsold games show 0."""
     offered = game_capacity(star.dim_venue).select("event_date", "home_city", "offered_capacity")
     sold = event_sales_summary(star).select("event_date", "home_city", "total_tickets")
@@ -312,9 +295,9 @@ def game_sell_through(star: Star) -> DataFrame:
     )
 
 
-def sales_by_season_city(star: Star) -> DataFrame:
+def sales_by_season_city(star: Sales) -> DataFrame:
     """Games, tickets, revenue and distinct buyers per season (July to June) and host city."""
-    rows = _with_venue(star).withColumn("season", season_label("event_date"))
+    rows = star.with_venue().withColumn("season", season_label("event_date"))
     return (
         rows.groupBy("season", "home_city")
         .agg(
@@ -327,10 +310,10 @@ def sales_by_season_city(star: Star) -> DataFrame:
     )
 
 
-def section_price_by_city(star: Star) -> DataFrame:
+def section_price_by_city(star: Sales) -> DataFrame:
     """Realized price per ticket (spend over tickets) for each section in each host city."""
     return (
-        _with_venue(star)
+        star.with_venue()
         .groupBy("home_city", "section")
         .agg(
             F.sum("total_spend").alias("total_spend"),
@@ -349,24 +332,24 @@ def section_price_by_city(star: Star) -> DataFrame:
     )
 
 
-def customer_event_counts(star: Star) -> DataFrame:
+def customer_event_counts(star: Sales) -> DataFrame:
     """Per account: games attended, fact rows, tickets and spend across the league.
 
     Aggregation by customer id is partial on the map side, so an account holding a large share
     of all lines is reduced before the shuffle; only the result meets the customer dimension.
     """
-    per_id = star.fact_ticket_sales.groupBy("customer_id").agg(
+    per_id = star.sales().groupBy("customer_id").agg(
         F.count_distinct("event_date").alias("events"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("num_tickets").alias("total_tickets"),
         F.sum("total_spend").alias("total_spend"),
     )
-    return per_id.join(star.dim_customer, "customer_id", "inner").select(
+    return star.name_accounts(per_id).select(
         "acct_id", "events", "lines", "total_tickets", "total_spend"
     )
 
 
-def top_customers_by_spend(star: Star, n: int = 20) -> DataFrame:
+def top_customers_by_spend(star: Sales, n: int = 20) -> DataFrame:
     """The ``n`` accounts with the largest total spend, ties broken by account id."""
     ranked = customer_event_counts(star).orderBy(F.col("total_spend").desc(), "acct_id").limit(n)
     order = Window.orderBy(F.col("total_spend").desc(), "acct_id")
@@ -379,7 +362,7 @@ def top_customers_by_spend(star: Star, n: int = 20) -> DataFrame:
     )
 
 
-def refund_summary_by_event(star: Star) -> DataFrame:
+def refund_summary_by_event(star: Sales) -> DataFrame:
     """Per game: refunded lines, tickets and spend beside the game's gross sales.
 
     A refund line has negative tickets or negative spend. Gross figures sum the positive values,
@@ -387,7 +370,7 @@ def refund_summary_by_event(star: Star) -> DataFrame:
     """
     tickets = F.col("num_tickets")
     spend = F.col("total_spend")
-    per_game = _with_venue(star).groupBy("event_date", "home_city").agg(
+    per_game = star.with_venue().groupBy("event_date", "home_city").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if((tickets < 0) | (spend < 0)).cast("bigint").alias("refund_lines"),
         F.coalesce(F.sum(F.when(tickets > 0, tickets)), F.lit(0)).cast("bigint").alias("gross_tickets"),
@@ -400,9 +383,9 @@ def refund_summary_by_event(star: Star) -> DataFrame:
     ).orderBy("event_date", "home_city")
 
 
-def channel_mix_by_weekday(star: Star) -> DataFrame:
+def channel_mix_by_weekday(star: Sales) -> DataFrame:
     """Each purchase channel's share of the tickets sold for games on each day of the week."""
-    rows = _with_date(star).join(star.dim_channel, "channel_id", "inner")
+    rows = star.name_channels(star.with_date())
     sold = rows.groupBy("weekday", "weekday_name", "purchase_channel").agg(
         F.sum("num_tickets").alias("total_tickets_sold")
     )
@@ -415,13 +398,13 @@ def channel_mix_by_weekday(star: Star) -> DataFrame:
     ).orderBy("weekday", F.col("percent_of_weekday_tickets").desc())
 
 
-def new_vs_returning_by_season(star: Star) -> DataFrame:
+def new_vs_returning_by_season(star: Sales) -> DataFrame:
     """Per season and host city: accounts in their first season with the league against returning ones.
 
     An account's first season is the earliest season in which it bought for any game with a venue;
     it is new in that season and returning in every later one.
     """
-    rows = _with_venue(star).select(
+    rows = star.with_venue().select(
         "customer_id", "home_city", season_label("event_date").alias("season")
     )
     seen = rows.select("customer_id", "season", "home_city").distinct()

@@ -20,7 +20,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import date_key, iso_weekday, month_name, weekday_name
@@ -79,28 +79,59 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
+    def sales(self) -> DataFrame:
+        """Every fact row."""
+        return self.fact_ticket_sales
+
+    def with_venue(self) -> DataFrame:
+        """Fact rows that have a venue, with its date, section, city and capacity."""
+        venues = self.dim_venue.select(
+            "venue_id",
+            F.col("event_date").alias("venue_date"),
+            "section",
+            "home_city",
+            "section_capacity",
+        )
+        return self.fact_ticket_sales.join(venues, "venue_id", "inner")
 
-def dim_date(tickets: DataFrame) -> DataFrame:
-    """Calendar attributes of every date with a kept ticket line, sorted by date."""
+    def with_date(self) -> DataFrame:
+        """Fact rows with the calendar attributes of their game."""
+        return self.fact_ticket_sales.join(self.dim_date.drop("event_date"), "date_id", "inner")
+
+    def with_weather(self) -> DataFrame:
+        """Fact rows whose game has weather, with its measures."""
+        return self.fact_ticket_sales.join(self.dim_weather.drop("event_date"), "weather_id", "inner")
+
+    def name_channels(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``purchase_channel`` that their ``channel_id`` stands for."""
+        return rows.join(self.dim_channel, "channel_id", "inner")
+
+    def name_accounts(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``acct_id`` that their ``customer_id`` stands for."""
+        return rows.join(self.dim_customer, "customer_id", "inner")
+
+
+def calendar() -> list[Column]:
+    """Calendar attributes of ``event_date``."""
     d = F.col("event_date")
     weekday = iso_weekday(d)
-    return (
-        tickets.select("event_date")
-        .distinct()
-        .select(
-            d,
-            date_key(d).alias("date_id"),
-            F.dayofmonth(d).cast("int").alias("day"),
-            F.month(d).cast("int").alias("month"),
-            month_name(d).alias("month_name"),
-            F.year(d).cast("int").alias("year"),
-            weekday.alias("weekday"),
-            weekday_name(d).alias("weekday_name"),
-            membership_flag(weekday, (6, 7)).alias("is_weekend"),
-            F.weekofyear(d).cast("int").alias("week_of_year"),
-        )
-        .orderBy("event_date")
-    )
+    return [
+        date_key(d).alias("date_id"),
+        F.dayofmonth(d).cast("int").alias("day"),
+        F.month(d).cast("int").alias("month"),
+        month_name(d).alias("month_name"),
+        F.year(d).cast("int").alias("year"),
+        weekday.alias("weekday"),
+        weekday_name(d).alias("weekday_name"),
+        membership_flag(weekday, (6, 7)).alias("is_weekend"),
+        F.weekofyear(d).cast("int").alias("week_of_year"),
+    ]
+
+
+def dim_date(tickets: DataFrame) -> DataFrame:
+    """Calendar attributes of every date with a kept ticket line, sorted by date."""
+    dates = tickets.select("event_date").distinct()
+    return dates.select("event_date", *calendar()).orderBy("event_date")
 
 
 def dim_venue(sections: DataFrame) -> DataFrame:
@@ -258,15 +289,24 @@ def clean_feeds(
     )
 
 
-def star_from_clean(clean: CleanFeeds, salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Star:
-    """All six tables from the cleaned feeds, as lazy DataFrames."""
-    venues = dim_venue(clean.sections)
-    weather = dim_weather(clean.weather)
-    # Both dimensions materialize their distinct members; the two jobs are independent.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        channels_job = pool.submit(dim_channel, clean.tickets)
-        members_job = pool.submit(customer_members, clean.tickets)
-        channels, members = channels_job.result(), members_job.result()
+def star_from_clean(
+    clean: CleanFeeds, salt_buckets: int = DEFAULT_SALT_BUCKETS, staged: bool = False
+) -> Star:
+    """All six tables from the cleaned feeds, as lazy DataFrames.
+
+    With ``staged``, the venue and weather dimensions are computed and kept first, so that the
+    fact's plan reads them instead of numbering them again.
+    """
+    keep = materialize if staged else (lambda df: df)
+    # Channels and accounts always materialize their distinct members; all four are independent.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        jobs = [
+            pool.submit(lambda: keep(dim_venue(clean.sections))),
+            pool.submit(lambda: keep(dim_weather(clean.weather))),
+            pool.submit(dim_channel, clean.tickets),
+            pool.submit(customer_members, clean.tickets),
+        ]
+        venues, weather, channels, members = [job.result() for job in jobs]
     customers = members.select("acct_id", "customer_id")
     fact = fact_ticket_sales(
         clean.tickets,
@@ -296,4 +336,4 @@ def build_star(
     staging: str | None = None,
 ) -> Star:
     """The star schema from the raw feeds; lazy unless ``staging`` is given (see ``clean_feeds``)."""
-    return star_from_clean(clean_feeds(spark, feeds, start, end, staging))
+    return star_from_clean(clean_feeds(spark, feeds, start, end, staging), staged=staging is not None)
