@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.plans import audits, backfill, clean, customers, direct, incremental, pace, publish, reports, star, weather
+from turnstile.plans import audits, backfill, clean, cleaned, customers, direct, incremental, pace, publish, reports, star, weather
 from turnstile.session import run_folder, work_root
 from turnstile.sources.feeds import (
     FeedPaths,
@@ -49,11 +49,24 @@ def _raw_sections(spark: SparkSession, folder: str) -> DataFrame:
     return read_sections(spark, _feeds(folder).sections)
 
 
+def _tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.clean_tickets(_raw_tickets(spark, folder))
+
+
+def _sections(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.clean_sections(_raw_sections(spark, folder))
+
+
+def _weather(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.clean_weather(_staged_weather(spark, folder))
+
+
 # Cleaning and staging
 
 
 def clean_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.clean_tickets(_raw_tickets(spark, folder))
+    """Store the typed ticket lines, kept and dropped, with their counts; return the kept ones."""
+    return cleaned.store_tickets(spark, _raw_tickets(spark, folder), run_folder(spark, "clean_tickets")).kept()
 
 
 def clean_tickets_filled(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +74,9 @@ def clean_tickets_filled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_sections(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.clean_sections(_raw_sections(spark, folder))
+    """Store the cleaned capacity lines beside the counts of lines read, dropped and kept."""
+    counts = audits.feed_row_audit_sections(_raw_sections(spark, folder))
+    return cleaned.store_with_counts(spark, _sections(spark, folder), counts, run_folder(spark, "clean_sections"))
 
 
 def weather_fetch(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +87,9 @@ def weather_fetch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.clean_weather(_staged_weather(spark, folder))
+    """Store the cleaned weather beside the missing values per measure before filling."""
+    missing = audits.weather_null_profile(_staged_weather(spark, folder))
+    return cleaned.store_with_counts(spark, _weather(spark, folder), missing, run_folder(spark, "clean_weather"))
 
 
 def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,30 +100,31 @@ def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticket_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.ticket_quarantine(_raw_tickets(spark, folder))
+    """Store the typed ticket lines, kept and dropped, with their counts; return the dropped ones."""
+    return cleaned.store_tickets(spark, _raw_tickets(spark, folder), run_folder(spark, "ticket_quarantine")).quarantine()
 
 
 # Star tables
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_date(clean_tickets(spark, folder))
+    return star.dim_date(_tickets(spark, folder))
 
 
 def dim_venue(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_venue(clean_sections(spark, folder))
+    return star.dim_venue(_sections(spark, folder))
 
 
 def dim_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_weather(clean_weather(spark, folder))
+    return star.dim_weather(_weather(spark, folder))
 
 
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_channel(clean_tickets(spark, folder))
+    return star.dim_channel(_tickets(spark, folder))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_customer(clean_tickets(spark, folder))
+    return star.dim_customer(_tickets(spark, folder))
 
 
 def fact_ticket_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +223,7 @@ def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_value_scores(clean_tickets(spark, folder))
+    return customers.customer_value_scores(_tickets(spark, folder))
 
 
 def sales_pace_by_game(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +260,7 @@ def weather_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def section_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.section_key_conflicts(clean_sections(spark, folder))
+    return audits.section_key_conflicts(_sections(spark, folder))
 
 
 def duplicate_ticket_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +268,7 @@ def duplicate_ticket_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.spend_mismatch_audit(clean_tickets(spark, folder))
+    return audits.spend_mismatch_audit(_tickets(spark, folder))
 
 
 def unmatched_sales_by_event(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +280,7 @@ def late_ticket_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_revision_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.weather_revision_conflicts(clean_weather(spark, folder))
+    return audits.weather_revision_conflicts(_weather(spark, folder))
 
 
 def export_file_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,8 +354,8 @@ def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     state = incremental.incremental_load(
         spark,
         _raw_tickets(spark, folder),
-        clean_sections(spark, folder),
-        clean_weather(spark, folder),
+        _sections(spark, folder),
+        _weather(spark, folder),
         run_folder(spark, "fact_incremental_load"),
         FILES_PER_LOAD,
     )
@@ -383,7 +401,7 @@ def event_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-game totals kept current by streaming the ticket lines."""
     from turnstile.streaming import event_sales_stream as run
 
-    sections = clean_sections(spark, folder)
+    sections = _sections(spark, folder)
     return run(
         spark,
         _stream_source(_feeds(folder).tickets),

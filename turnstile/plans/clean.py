@@ -96,13 +96,6 @@ def keep_rows(
     return marked.select(*passthrough, *[e.alias(n) for n, e in values.items()])
 
 
-def type_tickets(raw: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
-    """Every raw line with its fields typed; other raw columns (``exported_at``...) pass through."""
-    fields = ticket_fields(missing_text)
-    passthrough = [c for c in raw.columns if c not in fields]
-    return raw.select(*passthrough, *[expr.alias(name) for name, expr in fields.items()])
-
-
 def ticket_kept() -> Column:
     """A typed line is kept when its date, ticket count and spend are all usable."""
     out = F.lit(True)
@@ -174,21 +167,15 @@ def typed_ticket_lines(raw: DataFrame) -> DataFrame:
     ``ticket_quarantine``.
     """
     fields = ticket_fields()
-    reason = (
-        F.when(fields["event_date"].isNull(), F.lit("event_date"))
-        .when(fields["num_tickets"].isNull(), F.lit("num_tickets"))
-        .when(fields["total_spend"].isNull(), F.lit("total_spend"))
-    )
     passthrough = [c for c in raw.columns if c not in fields]
-    return raw.select(
+    typed = raw.select(
         *passthrough,
         *[expr.alias(name) for name, expr in fields.items()],
-        reason.alias("reason"),
-        reason.isNull().alias("kept"),
-        F.col("event_date").alias("raw_event_date"),
-        F.col("num_tickets").alias("raw_num_tickets"),
-        F.col("total_spend").alias("raw_total_spend"),
+        *[F.col(c).alias(f"raw_{c}") for c in TICKET_REQUIRED],
     )
+    # A projection of its own: the typed values are read here, not computed again.
+    reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in TICKET_REQUIRED])
+    return typed.select("*", reason.alias("reason"), ticket_kept().alias("kept"))
 
 
 def section_fields() -> dict[str, Column]:
