@@ -235,6 +235,23 @@ def test_neighbours_reach_the_recall(spark):
     assert few.count() == 3
 
 
+def test_neighbours_of_queries_unlike_most_vectors(spark):
+    """Nearly all vectors are copies of a few, and the queries are not."""
+    rng = np.random.default_rng(1)
+    x = rng.standard_normal((20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    copied = (rng.random(len(x)) < 0.97) & (np.arange(len(x)) % 50 > 0)
+    x[copied] = x[rng.integers(1, 50, copied.sum())]
+    vectors = spark.createDataFrame(enumerate(x.tolist()), "vec_id bigint, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), 20).collect():
+        found[r.query_id].append(r.score)
+    scores = x[::50] @ x.T
+    scores[np.arange(400), np.arange(0, 20_000, 50)] = -np.inf
+    least = np.sort(scores, axis=1)[:, -20]
+    assert sum(s >= least[q // 50] - 1e-9 for q, got in found.items() for s in got) >= 0.9 * 20 * 400
+
+
 def test_sources_reach_their_weights(spark, docs, rows):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "big").when(F.col("id") % 10 < 9, "small").alias("source"), F.lit(1).alias("copy"))
     weights = spark.createDataFrame([("big", 1.0), ("small", 2.0), (None, 1.0), ("absent", 9.0)], "source string, weight double")
