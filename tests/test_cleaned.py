@@ -33,3 +33,10 @@ def test_section_and_weather_runs_store_counts(spark, folder_001, monkeypatch, t
     check_against_sql(spark.read.parquet(f"{tmp_path}/clean_weather/counts"), audits_sql.WEATHER_NULL_PROFILE_SQL, folder_001)
     section_counts = rows(spark.read.parquet(f"{tmp_path}/clean_sections/counts"))
     same_rows(section_counts, [r for r in rows(jobs.feed_row_audit(spark, folder_001)) if r[0] == "sections"])
+
+
+def test_lines_are_stored_in_the_order_in_which_they_come(spark, folder_001, tmp_path):
+    raw = read_tickets(spark, FeedPaths.in_folder(folder_001).tickets).coalesce(1).sortWithinPartitions("src_file", "line_no")
+    stored = cleaned.store_tickets(spark, raw, f"{tmp_path}/run")
+    found = rows(stored.lines.select("src_file", "line_no"))
+    assert found == sorted(found) and stored.quarantine().count() > 0
