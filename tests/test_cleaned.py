@@ -40,3 +40,9 @@ def test_lines_are_stored_in_the_order_in_which_they_come(spark, folder_001, tmp
     stored = cleaned.store_tickets(spark, raw, f"{tmp_path}/run")
     found = rows(stored.lines.select("src_file", "line_no"))
     assert found == sorted(found) and stored.quarantine().count() > 0
+
+
+def test_dropped_lines_are_stored_apart(spark, folder_001, tmp_path):
+    raw = read_tickets(spark, FeedPaths.in_folder(folder_001).tickets)
+    cleaned.store_tickets(spark, raw, f"{tmp_path}/run")
+    check_against_sql(spark.read.parquet(f"{tmp_path}/run/quarantine"), clean_sql.TICKET_QUARANTINE_SQL, folder_001)
