@@ -277,7 +277,7 @@ def clean_feeds(
     staged = weather_fetch(
         read_weather_obs(spark, feeds.weather_obs, feeds.form), read_stations(spark, feeds.stations, feeds.form), start, end
     )
-    raw = read_tickets(spark, feeds.tickets, feeds.form)
+    raw = read_tickets(spark, feeds.tickets, feeds.form, grouped=staging is None)
     if staging is None:
         tickets = clean_tickets(raw)
     else:
