@@ -7,6 +7,7 @@ from turnstile.sources import feeds
 
 GROUPING_JOBS = [
     "repeat_customers_by_city",
+    "export_file_profile",
 ]
 
 
