@@ -9,6 +9,7 @@ GROUPING_JOBS = [
     "repeat_customers_by_city",
     "export_file_profile",
     "customer_event_counts",
+    "top_customers_by_spend",
 ]
 
 
