@@ -10,6 +10,7 @@ GROUPING_JOBS = [
     "export_file_profile",
     "customer_event_counts",
     "top_customers_by_spend",
+    "duplicate_ticket_lines",
 ]
 
 
