@@ -1,8 +1,11 @@
 """Jobs that group ticket lines give each task a bounded number of them."""
 
+import re
+
 import pytest
 
 from turnstile import jobs
+from turnstile.plans import clean, star
 from turnstile.sources import feeds
 
 GROUPING_JOBS = [
@@ -21,3 +24,28 @@ def test_grouped_lines_are_dealt_by_their_number(spark, folder_001, monkeypatch,
     plan = getattr(jobs, name)(spark, folder_001)._jdf.queryExecution().optimizedPlan().toString()
     dealt = [row for row in plan.splitlines() if "RepartitionByExpression [src_file" in row]
     assert dealt and all(row.endswith(f", {-(-lines // 100)}") for row in dealt)
+
+
+def test_first_appearances_are_found_without_sorting_lines(spark, folder_001, monkeypatch):
+    tickets = clean.clean_tickets(feeds.read_tickets(spark, feeds.FeedPaths.in_folder(folder_001).tickets))
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(star, "materialize", noted)
+    star.customer_members(tickets)
+    assert plans and "HashAggregate" in plans[0] and "SortAggregate" not in plans[0]
+
+
+def test_the_jvm_compiles_the_typing_of_ticket_lines(spark, folder_001, capsys):
+    # HotSpot leaves methods of over 8,000 bytes to its interpreter.
+    raw = feeds.read_tickets(spark, feeds.FeedPaths.in_folder(folder_001).tickets)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean.typed_ticket_lines(raw).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

@@ -20,7 +20,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import date_key, iso_weekday, month_name, weekday_name
@@ -157,25 +157,38 @@ def dim_weather(weather: DataFrame) -> DataFrame:
     return numbered_weather(weather).drop("line_no")
 
 
-def _by_first_line(tickets: DataFrame, key: str, id_col: str, with_lines: bool = False) -> DataFrame:
-    # Numbering reads the distinct members twice (bucket sizes, then ids); they are materialized
-    # once so that the aggregation over every ticket line is not repeated.
-    extra = {"lines": F.count(F.lit(1))} if with_lines else None
-    members = materialize(first_appearance(tickets, [key], ["src_file", "line_no"], extra))
-    bucket = line_bucket("line_no", 1 << 20, "src_file")
-    return dense_ids(members, ["src_file", "line_no"], id_col, bucket)
+# Room for the lines of one export file in a position among all files.
+LINES_PER_FILE = 1 << 40
+
+
+def with_position(tickets: DataFrame) -> DataFrame:
+    """Ticket lines with their ``position``: a number that orders them by ``src_file`` and ``line_no``.
+
+    Spark aggregates numbers by hashing, but has to sort all lines to find a first file name.
+    """
+    by_name = Window.orderBy("src_file")
+    files = tickets.select("src_file").distinct().select("src_file", F.row_number().over(by_name).alias("_file"))
+    file = F.coalesce(F.col("_file").cast("bigint"), F.lit(0))
+    position = file * F.lit(LINES_PER_FILE) + F.coalesce(F.col("line_no"), F.lit(0))
+    return tickets.join(F.broadcast(files), "src_file", "left").withColumn("position", position).drop("_file")
 
 
 def dim_channel(tickets: DataFrame) -> DataFrame:
     """Distinct normalized channels, numbered by first appearance (``src_file``, ``line_no``)."""
-    return _by_first_line(tickets, "purchase_channel", "channel_id").select(
-        "purchase_channel", "channel_id"
-    )
+    # The first line in each file is found by hashing; few rows are left to be ordered by file name.
+    in_files = tickets.groupBy("purchase_channel", "src_file").agg(F.min("line_no").alias("line_no"))
+    # Numbering reads the distinct members twice (bucket sizes, then ids); they are materialized
+    # once so that the aggregation over every ticket line is not repeated.
+    members = materialize(first_appearance(in_files, ["purchase_channel"], ["src_file", "line_no"]))
+    bucket = line_bucket("line_no", 1 << 20, "src_file")
+    return dense_ids(members, ["src_file", "line_no"], "channel_id", bucket).select("purchase_channel", "channel_id")
 
 
 def customer_members(tickets: DataFrame) -> DataFrame:
     """Distinct accounts with their id and number of kept lines."""
-    return _by_first_line(tickets, "acct_id", "customer_id", with_lines=True).select(
+    lines = with_position(tickets.select("acct_id", "src_file", "line_no"))
+    members = materialize(lines.groupBy("acct_id").agg(F.min("position").alias("position"), F.count(F.lit(1)).alias("lines")))
+    return dense_ids(members, ["position"], "customer_id", line_bucket("position")).select(
         "acct_id", "customer_id", "lines"
     )
 
