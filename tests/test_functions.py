@@ -15,6 +15,7 @@ from turnstile.functions import (
     round_half_away,
     season_label,
     strict_date,
+    trim_blanks,
     utc_date,
     weekday_name,
 )
@@ -106,3 +107,17 @@ def test_rounding_halves_away_from_zero(spark):
     values = [1.005, 2.675, 0.285, -1.005, 10.125, 105088.03499999999, 1.004, None]
     got = [r[0] for r in one_col(spark, values, "double").select(round_half_away("v")).collect()]
     assert got == [1.01, 2.68, 0.29, -1.01, 10.13, 105088.04, 1.0, None]
+
+
+def test_padded_and_plain_text_give_the_same_values(spark):
+    plain = ["12", "007", "12.50", "-3", "1e2", "abc", "12F", "0x1p3", "9223372036854775808", "1/2/2024"]
+    blanks = ["", " ", "\t", "\u00a0", "\u2028"]
+    padded = spark.createDataFrame([(b + v + e, v) for v in plain for b in blanks for e in blanks], "padded string, v string")
+    for read in (trim_blanks, coerce_long, coerce_double):
+        assert padded.where(~read("padded").eqNullSafe(read("v"))).count() == 0
+
+
+def test_a_date_of_the_right_shape_only(spark):
+    values = ["1/2/2024", "1/2/2024\n", "2024-01-02", "2024", "--", "", "1/2/2024\n3", None]
+    got = [r[0] for r in one_col(spark, values).select(coerce_date("v")).collect()]
+    assert got == [dt.date(2024, 1, 2)] + [None] * 7
