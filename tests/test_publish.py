@@ -180,3 +180,21 @@ def test_a_stop_at_any_step_leaves_all_names_on_one_build(spark, folder_001, mon
     publish.star_publish(spark, build, "stopped_db", location)
     assert len(shown()) == 1
     assert shown() != first
+
+
+def test_the_staged_fact_is_parsed_once_while_it_is_clustered(spark, folder_001, monkeypatch):
+    feeds = FeedPaths.in_folder(folder_001)
+    run = fresh("run-")
+    publish.stage_weather(spark, feeds, f"{run}/weather")
+    build = publish.star_build(spark, feeds, f"{run}/weather", f"{run}/star")
+    given = []
+    cluster = publish.clustered
+
+    def noted(df, *args):
+        given.append((df, df.storageLevel.useDisk))
+        return cluster(df, *args)
+
+    monkeypatch.setattr(publish, "clustered", noted)
+    publish.star_publish(spark, build, "parsed_once_db", f"{fresh('tables-')}/parsed_once_db")
+    assert [stored for _, stored in given] == [True]
+    assert not given[0][0].storageLevel.useDisk

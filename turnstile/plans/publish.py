@@ -24,6 +24,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -284,16 +285,23 @@ def star_publish(
     versions: dict[str, str] = {}
     reasons: dict[str, Exception] = {}
     release = uuid.uuid4().hex
+    loaded: list[DataFrame] = []
     for name in LOAD_ORDER:
         try:
             df = build.load(spark, name)
             if name == "fact_ticket_sales":
+                # Clustering looks at all rows before it moves them; they are parsed only once.
+                df.persist(StorageLevel.DISK_ONLY)
+                loaded.append(df)
                 df = clustered(df, FACT_CLUSTER_COLUMNS, partitions)
             versions[name] = write_version(df, f"{location}/{name}", f"build={release}")
             statuses.append((name, spark.read.parquet(versions[name]).count(), "loaded"))
         except Exception as error:
             reasons[name] = error
             statuses.append((name, None, "failed"))
+        finally:
+            while loaded:
+                loaded.pop().unpersist()
     if reasons:
         raise PublishError(statuses, reasons) from next(iter(reasons.values()))
     for name, version in versions.items():
