@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from turnstile import jobs
-from turnstile.plans import clean, star
+from turnstile.operators.aggregates import account_totals
+from turnstile.plans import clean, customers, star
 from turnstile.sources import feeds
 
 GROUPING_JOBS = [
@@ -26,6 +28,39 @@ def test_grouped_lines_are_dealt_by_their_number(spark, folder_001, monkeypatch,
     assert dealt and all(row.endswith(f", {-(-lines // 100)}") for row in dealt)
 
 
+@pytest.mark.parametrize(
+    ("name", "account"),
+    [("customer_event_counts", "customer_id"), ("customer_value_scores", "acct_id")],
+)
+def test_accounts_are_grouped_in_tasks_of_bounded_size(spark, folder_001, monkeypatch, name, account):
+    monkeypatch.setattr(feeds, "GROUPS_PER_TASK", 100)
+    plans = []
+
+    def noted(df):
+        plans.append(df)
+        return df
+
+    monkeypatch.setattr(customers, "materialize", noted)
+    found = getattr(jobs, name)(spark, folder_001)
+    plan = (plans or [found])[0]._jdf.queryExecution().optimizedPlan().toString()
+    tasks = -(-spark.read.parquet(feeds.FeedPaths.in_folder(folder_001).tickets).count() // 100)
+    # First by account and game, then by account.
+    assert re.search(rf"RepartitionByExpression \[{account}#\d+, event_date#\d+\], {tasks}\n", plan)
+    assert re.search(rf"RepartitionByExpression \[{account}#\d+\], {tasks}\n", plan)
+
+
+@pytest.mark.parametrize("tasks", [None, 3])
+def test_account_totals(spark, tasks):
+    lines = [("a", "2024-01-05", 2), ("a", "2024-01-05", 3), ("a", "2024-02-01", None), ("A", "2024-01-05", 7), ("b", "2024-03-01", None)]
+    rows = spark.createDataFrame(lines, "acct_id string, game string, n int").withColumn("event_date", F.to_date("game"))
+    found = account_totals(rows, "acct_id", ["n"], tasks).withColumn("last_game", F.col("last_game").cast("string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("A", 1, "2024-01-05", 1, 7),
+        ("a", 2, "2024-02-01", 3, 5),
+        ("b", 1, "2024-03-01", 1, None),
+    ]
+
+
 def test_first_appearances_are_found_without_sorting_lines(spark, folder_001, monkeypatch):
     tickets = clean.clean_tickets(feeds.read_tickets(spark, feeds.FeedPaths.in_folder(folder_001).tickets))
     plans = []

@@ -3,6 +3,7 @@
 from turnstile.operators.keys import dense_ids, first_appearance, keep_first
 from turnstile.operators.joins import bounded_broadcast, hot_keys, salted_join
 from turnstile.operators.aggregates import (
+    account_totals,
     event_totals,
     per_event_average,
     share_of_group,
@@ -10,6 +11,7 @@ from turnstile.operators.aggregates import (
 from turnstile.operators.audit import null_profile, row_audit
 
 __all__ = [
+    "account_totals",
     "bounded_broadcast",
     "dense_ids",
     "event_totals",

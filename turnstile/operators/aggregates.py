@@ -23,6 +23,27 @@ def event_totals(facts: DataFrame, event_keys: Sequence[str | Column]) -> DataFr
     )
 
 
+def account_totals(lines: DataFrame, account: str, sums: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """One row per account: distinct games ``events``, ``last_game``, number of ``lines`` and the ``sums``.
+
+    Lines are first reduced to one row per account and game, so an account with a large share of all lines
+    is spread over many tasks. There may be nearly as many such rows as lines. With ``tasks`` they are dealt
+    to that many tasks; Spark would merge shuffle partitions until a task's memory grows with the feed.
+    """
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(tasks, *keys) if tasks else rows
+
+    games = dealt(lines, account, "event_date").groupBy(account, "event_date").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in sums]
+    )
+    return dealt(games, account).groupBy(account).agg(
+        F.count("event_date").alias("events"),
+        F.max("event_date").alias("last_game"),
+        F.sum("lines").alias("lines"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+
+
 def per_event_average(
     events: DataFrame, group_cols: Sequence[str], *, with_price: bool = False, with_events: bool = False
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.measures import round_half_away
+from turnstile.operators.aggregates import account_totals
 from turnstile.operators.ranks import smallest_at
 from turnstile.session import materialize
 
@@ -27,12 +28,13 @@ def graded(accounts: DataFrame, number: Column) -> Column:
     return sum((F.when(number > limit, 1).otherwise(0) for limit in limits), F.lit(1))
 
 
-def customer_value_scores(tickets: DataFrame) -> DataFrame:
-    """Every account of the cleaned lines with its last game, games and spend, each graded from 1 to 5."""
-    totals = tickets.groupBy("acct_id").agg(
-        F.max("event_date").alias("last_game"),
-        F.countDistinct("event_date").alias("games"),
-        round_half_away(F.sum("total_spend")).alias("total_spend"),
+def customer_value_scores(tickets: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Every account of the cleaned lines with its last game, games and spend, each graded from 1 to 5.
+
+    Accounts are grouped in ``tasks`` tasks if given (see :func:`account_totals`).
+    """
+    totals = account_totals(tickets, "acct_id", ["total_spend"], tasks).select(
+        "acct_id", "last_game", F.col("events").alias("games"), round_half_away("total_spend").alias("total_spend")
     )
     accounts = materialize(totals)
     return accounts.select(

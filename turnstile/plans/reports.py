@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.dates import season_label
 from turnstile.functions.measures import percent, ratio, round_half_away, threshold_bucket
-from turnstile.operators.aggregates import event_totals, per_event_average, share_of_group
+from turnstile.operators.aggregates import account_totals, event_totals, per_event_average, share_of_group
 from turnstile.plans.clean import CLEAN_MEASURES
 from turnstile.plans.direct import DirectSales
 from turnstile.plans.star import Star
@@ -332,26 +332,21 @@ def section_price_by_city(star: Sales) -> DataFrame:
     )
 
 
-def customer_event_counts(star: Sales) -> DataFrame:
+def customer_event_counts(star: Sales, tasks: int | None = None) -> DataFrame:
     """Per account: games attended, fact rows, tickets and spend across the league.
 
-    Aggregation by customer id is partial on the map side, so an account holding a large share
-    of all lines is reduced before the shuffle; only the result meets the customer dimension.
+    Rows are grouped by customer id, in ``tasks`` tasks if given (see :func:`account_totals`); only the
+    result meets the customer dimension.
     """
-    per_id = star.sales().groupBy("customer_id").agg(
-        F.count_distinct("event_date").alias("events"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("num_tickets").alias("total_tickets"),
-        F.sum("total_spend").alias("total_spend"),
-    )
-    return star.name_accounts(per_id).select(
+    per_id = account_totals(star.sales(), "customer_id", ["num_tickets", "total_spend"], tasks)
+    return star.name_accounts(per_id.withColumnRenamed("num_tickets", "total_tickets")).select(
         "acct_id", "events", "lines", "total_tickets", "total_spend"
     )
 
 
-def top_customers_by_spend(star: Sales, n: int = 20) -> DataFrame:
+def top_customers_by_spend(star: Sales, n: int = 20, tasks: int | None = None) -> DataFrame:
     """The ``n`` accounts with the largest total spend, ties broken by account id."""
-    ranked = customer_event_counts(star).orderBy(F.col("total_spend").desc(), "acct_id").limit(n)
+    ranked = customer_event_counts(star, tasks).orderBy(F.col("total_spend").desc(), "acct_id").limit(n)
     order = Window.orderBy(F.col("total_spend").desc(), "acct_id")
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"),
