@@ -30,7 +30,7 @@ def test_grouped_lines_are_dealt_by_their_number(spark, folder_001, monkeypatch,
 
 @pytest.mark.parametrize(
     ("name", "account"),
-    [("customer_event_counts", "customer_id"), ("customer_value_scores", "acct_id")],
+    [("customer_event_counts", "customer_id"), ("top_customers_by_spend", "customer_id"), ("customer_value_scores", "acct_id")],
 )
 def test_accounts_are_grouped_in_tasks_of_bounded_size(spark, folder_001, monkeypatch, name, account):
     monkeypatch.setattr(feeds, "GROUPS_PER_TASK", 100)
